@@ -415,3 +415,139 @@ class ControlBaselines(Stage):
                     F.element_at(base, i + 1) != 0, x / F.element_at(base, i + 1))))
                 names[f"{b}_ratio_{c}"] = [f"{n}_ratio_{c}" for n in names[b]]
         return df, names
+
+
+class ColumnMeans(Stage):
+    """Per-feature means, used to fill NULL cells before PCA and k-means."""
+
+    def __init__(self, blocks=("g", "c")):
+        self.blocks = tuple(blocks)
+
+    def fit(self, df, names):
+        pdf = _per_feature(df, self.blocks, [F.avg("value").alias("mean")])
+        self.state = FeatureState(pdf[["block", "pos", "mean"]])
+        return self
+
+    def transform(self, df, names):
+        for b in self.blocks:
+            mean = lit_array([0.0 if v is None else v for v in self.state.values(b, "mean", len(names[b]))])
+            df = _map_block(df, b, lambda x, i: F.coalesce(x, F.element_at(mean, i + 1)))
+        return df, names
+
+
+class PCAFeatures(Stage):
+    """Principal components per block of mean-filled, centred values (MLlib ``PCA``).
+
+    MLlib forms the covariance matrix with a distributed aggregate and solves
+    the eigenproblem on the driver (a features x features matrix).  Its
+    transform does not centre, so rows are centred first; each component's
+    sign is fixed so that its largest loading is positive.
+    """
+
+    def __init__(self, components: dict[str, int] | None = None):
+        self.components = components or {"g": 70, "c": 10}
+        self.blocks = tuple(self.components)
+        self.means = ColumnMeans(self.blocks)
+        self.models = {}
+        self.signs = {}
+
+    def _centred(self, df, names, b):
+        from pyspark.ml.functions import array_to_vector
+        filled, _ = self.means.transform(df, names)
+        mean = lit_array([0.0 if v is None else v for v in self.means.state.values(b, "mean", len(names[b]))])
+        return filled.withColumn("_v", array_to_vector(F.transform(b, lambda x, i: x - F.element_at(mean, i + 1))))
+
+    def fit(self, df, names):
+        from pyspark.ml.feature import PCA
+        self.means.fit(df, names)
+        for b, k in self.components.items():
+            model = PCA(k=min(k, len(names[b])), inputCol="_v", outputCol="_pc").fit(self._centred(df, names, b))
+            pc = model.pc.toArray()
+            self.signs[b] = [1.0 if pc[np.argmax(np.abs(pc[:, j])), j] >= 0 else -1.0 for j in range(pc.shape[1])]
+            self.models[b] = model
+        self.state = self.means.state
+        return self
+
+    def transform(self, df, names):
+        from pyspark.ml.functions import vector_to_array
+        names = dict(names)
+        out = df
+        for b, model in self.models.items():
+            sign = lit_array(self.signs[b])
+            scored = model.transform(self._centred(out, names, b))
+            out = scored.withColumn(f"pca_{b}", F.transform(vector_to_array("_pc"), lambda x, i: x * F.element_at(sign, i + 1))) \
+                .drop("_v", "_pc")
+            names[f"pca_{b}"] = [f"pca_{b}{j + 1}" for j in range(len(self.signs[b]))]
+        return out, names
+
+
+class ClusterFeatures(Stage):
+    """K-means per block on mean-filled values (MLlib ``KMeans``), as a fixed-width one-hot."""
+
+    def __init__(self, clusters: dict[str, int] | None = None, seed: int = 123, max_iter: int = 100):
+        self.clusters = clusters or {"g": 35, "c": 5}
+        self.blocks = tuple(self.clusters)
+        self.seed, self.max_iter = seed, max_iter
+        self.means = ColumnMeans(self.blocks)
+        self.models = {}
+
+    def _vec(self, df, names, b):
+        from pyspark.ml.functions import array_to_vector
+        filled, _ = self.means.transform(df, names)
+        return filled.withColumn("_v", array_to_vector(b))
+
+    def fit(self, df, names):
+        from pyspark.ml.clustering import KMeans
+        self.means.fit(df, names)
+        for b, k in self.clusters.items():
+            km = KMeans(k=k, seed=self.seed, maxIter=self.max_iter, tol=1e-9, featuresCol="_v",
+                        predictionCol="_cluster")
+            self.models[b] = km.fit(self._vec(df, names, b))
+        self.state = self.means.state
+        return self
+
+    def assign(self, df, names, b):
+        return self.models[b].transform(self._vec(df, names, b)).drop("_v")
+
+    def transform(self, df, names):
+        names = dict(names)
+        out = df
+        for b, k in self.clusters.items():
+            out = self.assign(out, names, b)
+            out = out.withColumn(f"cluster_{b}", F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
+                                                             lambda j: (j == F.col("_cluster")).cast("double"))) \
+                .drop("_cluster")
+            names[f"cluster_{b}"] = [f"cluster_{b}_{j}" for j in range(k)]
+        return out, names
+
+
+class GaussianNoise(Stage):
+    """Add N(block median, block population std / ratio) noise to every present cell.
+
+    Draws come from hashes of (seed, block, id, position): independent per
+    block and reproducible on any partitioning.
+    """
+
+    def __init__(self, ratio: float = 10.0, seed: int = 123, blocks=("g", "c"), exact: bool = True):
+        self.ratio, self.seed, self.blocks, self.exact = ratio, seed, tuple(blocks), exact
+
+    def fit(self, df, names):
+        pdf = (cells(df, self.blocks).groupBy("block")
+               .agg(_quantile_agg([0.5], self.exact).alias("q"), F.stddev_pop("value").alias("std"),
+                    F.count(F.lit(1)).alias("cells")).toPandas())
+        pdf["pos"] = -1
+        pdf["median"] = pdf["q"].map(lambda a: float(a[0]))
+        self.state = FeatureState(pdf[["block", "pos", "median", "std", "cells"]], {"ratio": self.ratio})
+        return self
+
+    def params(self, block: str) -> tuple[float, float]:
+        row = self.state.table[self.state.table.block == block].iloc[0]
+        return float(row["median"]), float(row["std"]) / self.ratio
+
+    def transform(self, df, names):
+        from assayframe.functions.stats import hash_normal
+        for b in self.blocks:
+            mu, sd = self.params(b)
+            df = _map_block(df, b, lambda x, i: x + F.lit(mu) + F.lit(sd) * hash_normal(
+                F.lit(self.seed), F.lit(b), F.col(ID), i))
+        return df, names

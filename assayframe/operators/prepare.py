@@ -119,12 +119,19 @@ def to_long(df: DataFrame, names: Sequence[str], ids: Sequence[str] = (ID,),
     return proj.unpivot(list(ids), list(names), name_col, value_col)
 
 
-def concat_blocks(features: DataFrame, scored: DataFrame, nonscored: DataFrame) -> DataFrame:
-    """Features of blocks g then c and labels scored then auxiliary, side by side by id."""
+def concat_blocks(features: DataFrame, scored: DataFrame, nonscored: DataFrame,
+                  dedupe: bool = False) -> DataFrame:
+    """Features of blocks g then c and labels scored then auxiliary, side by side by id.
+
+    With ``dedupe``, repeated feature rows (identical copies) are dropped after
+    packing, so the shuffle carries one array per row.
+    """
     names = feature_columns(features.columns)
     s_names = [c for c in scored.columns if c != ID]
     n_names = [c for c in nonscored.columns if c != ID]
     x = features.select(ID, F.array(*[q(n).cast("double") for n in names]).alias("x"))
+    if dedupe:
+        x = x.dropDuplicates([ID])
     ys = scored.select(ID, F.array(*[q(n).cast("int") for n in s_names]).alias("_ys"))
     yn = nonscored.select(ID, F.array(*[q(n).cast("int") for n in n_names]).alias("_yn"))
     return (x.join(ys, ID).join(yn, ID)

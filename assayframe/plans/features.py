@@ -16,15 +16,17 @@ from assayframe.sources.tables import (TEST_FEATURES, TRAIN_FEATURES, distinct_s
 
 def train_blocks(spark: SparkSession, base: str) -> tuple[DataFrame, dict]:
     raw = read_table(spark, base, TRAIN_FEATURES)
-    return with_blocks(distinct_samples(raw)), feature_names(raw)
+    # Pack the blocks before deduplicating: the shuffle then keeps three
+    # columns per row instead of aggregating hundreds of scalar columns.
+    return distinct_samples(with_blocks(raw)), feature_names(raw)
 
 
 def all_blocks(spark: SparkSession, base: str) -> tuple[DataFrame, dict]:
     """Distinct samples of both tables with a ``split`` column and array blocks."""
-    train = distinct_samples(read_table(spark, base, TRAIN_FEATURES))
-    test = distinct_samples(read_table(spark, base, TEST_FEATURES))
-    both = union_splits(train, test)
-    return with_blocks(both, keep=(ID, "split", "cp_type", "cp_time", "cp_dose")), feature_names(train)
+    raw = read_table(spark, base, TRAIN_FEATURES)
+    train = distinct_samples(with_blocks(raw))
+    test = distinct_samples(with_blocks(read_table(spark, base, TEST_FEATURES)))
+    return union_splits(train, test), feature_names(raw)
 
 
 def row_moments(spark: SparkSession, base: str) -> DataFrame:
@@ -143,3 +145,113 @@ def control_baselines(spark: SparkSession, base: str) -> DataFrame:
     df, names = all_blocks(spark, base)
     stage = FE.ControlBaselines().fit(df, names)
     return stage.ratios(df, names)
+
+
+def pca_features(spark: SparkSession, base: str) -> DataFrame:
+    """Principal-component scores per block fitted once on both splits (70 for g, 10 for c)."""
+    df, names = all_blocks(spark, base)
+    stage = FE.PCAFeatures({"g": 70, "c": 10}).fit(df, names)
+    out, new_names = stage.transform(df, names)
+    parts = [FE.explode_block(out, f"pca_{b}", new_names[f"pca_{b}"], name_col="component") for b in ("g", "c")]
+    return parts[0].unionByName(parts[1])
+
+
+def cluster_features(spark: SparkSession, base: str) -> DataFrame:
+    """K-means cluster per sample and block fitted on both splits (35 for g, 5 for c)."""
+    df, names = all_blocks(spark, base)
+    stage = FE.ClusterFeatures({"g": 35, "c": 5}, seed=123).fit(df, names)
+    parts = [stage.assign(df, names, b).select(ID, F.lit(b).alias("block"), F.col("_cluster").cast("int").alias("cluster"))
+             for b in ("g", "c")]
+    return parts[0].unionByName(parts[1])
+
+
+def gaussian_noise(spark: SparkSession, base: str, ratio: float = 10.0, seed: int = 123) -> DataFrame:
+    """Noise actually added per block (mean and sd of new minus old over all cells)."""
+    df, names = all_blocks(spark, base)
+    stage = FE.GaussianNoise(ratio, seed).fit(df, names)
+    noisy, _ = stage.transform(df.select(ID, "g", "c"), names)
+    paired = df.select(ID, F.col("g").alias("g0"), F.col("c").alias("c0")).join(noisy, ID)
+    parts = []
+    for b in ("g", "c"):
+        added = paired.select(F.explode(F.zip_with(b, f"{b}0", lambda new, old: new - old)).alias("e")) \
+            .filter(F.col("e").isNotNull())
+        parts.append(added.agg(F.count(F.lit(1)).alias("cells"), F.avg("e").alias("noise_mean"),
+                               F.stddev_pop("e").alias("noise_sd")).select(F.lit(b).alias("block"), "*"))
+    return parts[0].unionByName(parts[1])
+
+
+def _mixing_rows(spark, base):
+    from assayframe.sources.tables import SCORED, labels_array
+    df, names = train_blocks(spark, base)
+    scored = read_table(spark, base, SCORED)
+    label_names = [c for c in scored.columns if c != ID]
+    rows = df.select(ID, F.concat("g", "c").alias("x")).join(
+        labels_array(scored, label_names).withColumn("y", F.col("y").cast("array<double>")), ID)
+    return rows, names["g"] + names["c"], label_names
+
+
+def _mixed_long(mixed: DataFrame, feature_names: list, label_names: list) -> DataFrame:
+    return FE.explode_block(mixed, "x", feature_names, name_col="name").unionByName(
+        FE.explode_block(mixed, "y", label_names, name_col="name"))
+
+
+def cutmix(spark: SparkSession, base: str, alpha: float = 1.0, seed: int = 0, batch_size: int = 32) -> DataFrame:
+    """CutMix of distinct training rows in batches: masked features, labels mixed by lambda."""
+    from assayframe.operators.augment import mix, pair_rows
+    rows, fnames, lnames = _mixing_rows(spark, base)
+    mixed = mix(rows, pair_rows(rows, batch_size, alpha, seed), "cutmix", seed)
+    return _mixed_long(mixed, fnames, lnames)
+
+
+def mixup(spark: SparkSession, base: str, alpha: float = 0.2, seed: int = 0, batch_size: int = 32) -> DataFrame:
+    """Mixup of distinct training rows in batches: convex mixing of features and labels."""
+    from assayframe.operators.augment import mix, pair_rows
+    rows, fnames, lnames = _mixing_rows(spark, base)
+    mixed = mix(rows.withColumn("x", F.transform("x", lambda v: F.coalesce(v, F.lit(0.0)))),
+                pair_rows(rows, batch_size, alpha, seed), "mixup", seed)
+    return _mixed_long(mixed, fnames, lnames)
+
+
+DEFAULT_RECIPE = ("clip", "rank_gauss", "square_c", "row_moments", "variance_filter")
+
+
+def build_recipe(steps=DEFAULT_RECIPE) -> list:
+    """Named, switchable stages; each is fitted on training rows and applied to both splits."""
+    table = {"clip": lambda: FE.QuantileClipper(0.01, 0.99), "rank_gauss": lambda: FE.RankGauss(100),
+             "standard_scale": lambda: FE.StandardScaler(), "robust_scale": lambda: FE.RobustScaler(),
+             "variance_filter": lambda: FE.VarianceFilter(0.8), "pca": lambda: FE.PCAFeatures({"g": 70, "c": 10}),
+             "cluster": lambda: FE.ClusterFeatures({"g": 35, "c": 5})}
+    return [(s, table[s]() if s in table else None) for s in steps]
+
+
+def apply_recipe(df: DataFrame, names: dict, steps=DEFAULT_RECIPE, state_dir: str | None = None,
+                 spark: SparkSession | None = None):
+    """Fit each stage on training rows, apply it to all rows, save fitted state per stage."""
+    names = dict(names)
+    for i, (step, stage) in enumerate(build_recipe(steps)):
+        if step == "square_c":
+            df, names = FE.append_elementwise(df, names, "c", "squared")
+        elif step == "abs_c":
+            df, names = FE.append_elementwise(df, names, "c", "abs")
+        elif step == "row_moments":
+            stats = FE.row_moments(df.select(ID, "g", "c"), keep=(ID,))
+            packed = stats.groupBy(ID).pivot("block", ["g", "c", "gc"]).agg(
+                F.first(F.array("sum", "mean", "std", "skew", "kurt")))
+            df = df.join(packed.select(ID, F.concat("g", "c", "gc").alias("row_stats")), ID, "left")
+            names["row_stats"] = [f"{b}_{s}" for b in ("g", "c", "gc") for s in ("sum", "mean", "std", "skew", "kurt")]
+        else:
+            stage.fit(df.filter(F.col("split") == "train"), names)
+            df, names = stage.transform(df, names)
+            if state_dir and spark is not None and stage.state is not None:
+                stage.save(spark, f"{state_dir}/{i:02d}_{step}")
+    return df, names
+
+
+def feature_recipe(spark: SparkSession, base: str) -> DataFrame:
+    """Engineered features of both splits in long form, with fitted state saved per stage."""
+    from assayframe.session import work_dir
+    df, names = all_blocks(spark, base)
+    out, new_names = apply_recipe(df, names, DEFAULT_RECIPE, work_dir(spark, "recipe_state"), spark)
+    blocks = [b for b in new_names if b in out.columns]
+    return functools.reduce(DataFrame.unionByName,
+                            [FE.explode_block(out, b, new_names[b], keep=(ID, "split")) for b in blocks])

@@ -84,5 +84,12 @@ def select_features(spark: SparkSession, base: str) -> DataFrame:
 
 def concat_blocks(spark: SparkSession, base: str) -> DataFrame:
     """One row per sample with features g then c and labels scored then auxiliary."""
-    features = distinct_samples(read_table(spark, base, TRAIN_FEATURES))
-    return P.concat_blocks(features, read_table(spark, base, SCORED), read_table(spark, base, NONSCORED))
+    return P.concat_blocks(read_table(spark, base, TRAIN_FEATURES), read_table(spark, base, SCORED),
+                           read_table(spark, base, NONSCORED), dedupe=True)
+
+
+def ingest_training_set(spark: SparkSession, base: str) -> DataFrame:
+    """Validated training table (one row per valid sample) written under the work folder."""
+    from assayframe.session import work_dir
+    from assayframe.sources.ingest import ingest_training_set as ingest
+    return ingest(spark, base, work_dir(spark, "ingest"))
