@@ -135,7 +135,7 @@ def group_label_means(groups: DataFrame, labels: DataFrame) -> DataFrame:
     joined = labels.join(groups.select(ID, GROUP), ID)
     wide = joined.groupBy(GROUP).agg(F.count(F.lit(1)).alias("n_samples"),
                                      *[F.avg(q(n).cast("double")).alias(n) for n in names])
-    return wide.unpivot([GROUP, "n_samples"], names, "label", "mean")
+    return wide.unpivot([GROUP, "n_samples"], names, "label", "mean").select(GROUP, "label", "n_samples", "mean")
 
 
 def fold_label_counts(labels: DataFrame, folds: DataFrame) -> DataFrame:

@@ -149,7 +149,7 @@ def select_labels(pred_long: DataFrame, names: Sequence[str]) -> DataFrame:
     missing = [n for n in names if n not in present_names]
     if missing:
         raise ValueError(f"predictions lack {len(missing)} of the requested labels, e.g. {missing[:3]}")
-    return pred_long.join(F.broadcast(wanted), "label", "left_semi")
+    return pred_long.join(F.broadcast(wanted), "label", "left_semi").select(ID, "label", "p")
 
 
 def restore_controls(pred_long: DataFrame, control_labels_long: DataFrame) -> DataFrame:

@@ -146,6 +146,22 @@ def binary_relevance(spark: SparkSession, base: str) -> DataFrame:
     return _test_predictions(inputs, _full_fit(inputs, LINEAR))
 
 
+def svm_per_label(spark: SparkSession, base: str) -> DataFrame:
+    """One linear support vector machine per scored label (squared hinge), with probability
+    outputs from a per-label logistic (Platt) map fitted on out-of-fold margins."""
+    inputs = ModelInputs(spark, base)
+    params = dict(LINEAR, loss="hinge")
+    margins, nets = _cv(inputs, (0,), 5, params)
+    oof = margins.filter(F.col("kind") == "oof").select(ID, "label", "p")
+    none_fold = oof.select(ID, "label", F.lit(-99).alias("fold"))
+    with_pos = [n for n, p in zip(inputs.label_names, inputs.prior) if p > 0]
+    coefs = E.fit_calibrators(oof.filter(F.col("label").isin(*with_pos)), inputs.labels_long, none_fold, k=0)
+    test = margins.filter(F.col("kind") == "test").groupBy(ID, "label").agg(F.avg("p").alias("p"))
+    calibrated = E.apply_calibrators(test, coefs)
+    return calibrated.select(ID, "label", F.when(F.col("label").isin(*with_pos), F.col("p_cal"))
+                             .otherwise(F.lit(0.0)).alias("p"))
+
+
 def logistic_multilabel(spark: SparkSession, base: str) -> DataFrame:
     """Linear sigmoid model for every scored label, trained jointly on labels smoothed by 0.001."""
     inputs = ModelInputs(spark, base, smoothing=0.001)

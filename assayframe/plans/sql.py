@@ -10,6 +10,7 @@ from __future__ import annotations
 G = [f"g_{i}" for i in range(772)]
 C = [f"c_{i}" for i in range(100)]
 FEATURE_RE = "'^[gc]_[0-9]+$'"
+GC_LIST = ", ".join(G + C)
 
 
 def _arr(names):
@@ -17,19 +18,22 @@ def _arr(names):
 
 
 _BOTH_RAW = """
-both AS (SELECT 'train' AS split, * FROM train_features
+allrows AS (SELECT 'train' AS split, * FROM train_features
          UNION ALL BY NAME SELECT 'test' AS split, * FROM test_features)"""
 
 _BOTH_DISTINCT = """
 tr AS (SELECT DISTINCT * FROM train_features),
 te AS (SELECT DISTINCT * FROM test_features),
-both AS (SELECT 'train' AS split, * FROM tr UNION ALL BY NAME SELECT 'test' AS split, * FROM te)"""
+allrows AS (SELECT 'train' AS split, * FROM tr UNION ALL BY NAME SELECT 'test' AS split, * FROM te)"""
+
+# DuckDB's isnan() and comparisons misread some NaN bit patterns stored in
+# Parquet, so NaN is recognised by its text form.
 
 # Present cells (no NULL, no NaN) of distinct rows of both tables.
 _CELLS = _BOTH_DISTINCT + f""",
 cells AS (SELECT split, sig_id, feature, value
-          FROM (UNPIVOT both ON COLUMNS({FEATURE_RE}) INTO NAME feature VALUE value)
-          WHERE NOT isnan(value))"""
+          FROM (UNPIVOT allrows ON COLUMNS({FEATURE_RE}) INTO NAME feature VALUE value)
+          WHERE value IS NOT NULL AND lower(CAST(value AS VARCHAR)) NOT LIKE '%nan%')"""
 
 ENCODE_CATEGORIES = f"""
 WITH {_BOTH_RAW}
@@ -37,7 +41,7 @@ SELECT sig_id, split,
        CASE cp_type WHEN 'trt_cp' THEN 0 WHEN 'ctl_vehicle' THEN 1 END::INT AS cp_type_code,
        cp_time::INT AS cp_time,
        CASE cp_dose WHEN 'D1' THEN 0 WHEN 'D2' THEN 1 END::INT AS cp_dose_code
-FROM both"""
+FROM allrows"""
 
 CROSS_CATEGORIES = f"""
 WITH {_BOTH_RAW}
@@ -45,7 +49,7 @@ SELECT sig_id, split, cp_dose || '_' || CAST(cp_time AS VARCHAR) AS cp_dose_time
        CASE cp_dose || '_' || CAST(cp_time AS VARCHAR)
             WHEN 'D1_24' THEN 0 WHEN 'D1_48' THEN 1 WHEN 'D1_72' THEN 2
             WHEN 'D2_24' THEN 3 WHEN 'D2_48' THEN 4 WHEN 'D2_72' THEN 5 END::INT AS cp_dose_time_code
-FROM both"""
+FROM allrows"""
 
 ONE_HOT = f"""
 WITH {_BOTH_RAW}
@@ -54,11 +58,11 @@ SELECT sig_id, split,
        coalesce((cp_time = 24)::INT, 0) AS time_24, coalesce((cp_time = 48)::INT, 0) AS time_48,
        coalesce((cp_time = 72)::INT, 0) AS time_72,
        coalesce((cp_dose = 'D1')::INT, 0) AS dose_d1, 1 - coalesce((cp_dose = 'D1')::INT, 0) AS dose_d2
-FROM both"""
+FROM allrows"""
 
 UNION_SPLITS = f"""
 WITH {_BOTH_RAW}
-SELECT split, sig_id, count(*)::BIGINT AS n_rows FROM both GROUP BY split, sig_id"""
+SELECT split, sig_id, count(*)::BIGINT AS n_rows FROM allrows GROUP BY split, sig_id"""
 
 ATTACH_GROUPS = """
 SELECT f.sig_id, f.cp_type, d.drug_id FROM train_features f LEFT JOIN train_drug d USING (sig_id)"""
@@ -84,16 +88,16 @@ SELECT_BLOCKS = f"""
 SELECT sig_id, cp_type, cp_time, cp_dose, {_arr(G)}::DOUBLE[] AS "values" FROM train_features"""
 
 SELECT_FEATURES = f"""
+WITH src AS (SELECT sig_id, {", ".join(G + [c for i, c in enumerate(C) if i % 10 != 0])} FROM train_features)
 SELECT sig_id, feature, value::DOUBLE AS value
-FROM (UNPIVOT INCLUDE NULLS (SELECT sig_id, {", ".join(G + [c for i, c in enumerate(C) if i % 10 != 0])} FROM train_features)
-      ON COLUMNS(* EXCLUDE (sig_id)) INTO NAME feature VALUE value)"""
+FROM (SELECT * FROM src UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(G + [c for i, c in enumerate(C) if i % 10 != 0])})))"""
 
 CONCAT_BLOCKS = f"""
 WITH f AS (SELECT DISTINCT sig_id, {_arr(G + C)}::DOUBLE[] AS x FROM train_features)
 SELECT f.sig_id, f.x, list_concat(s.y, n.y) AS y
 FROM f
-JOIN (SELECT sig_id, [COLUMNS(* EXCLUDE (sig_id))]::INT[] AS y FROM train_targets_scored) s USING (sig_id)
-JOIN (SELECT sig_id, [COLUMNS(* EXCLUDE (sig_id))]::INT[] AS y FROM train_targets_nonscored) n USING (sig_id)"""
+JOIN (SELECT sig_id, list_value(*COLUMNS(* EXCLUDE (sig_id)))::INT[] AS y FROM train_targets_scored) s USING (sig_id)
+JOIN (SELECT sig_id, list_value(*COLUMNS(* EXCLUDE (sig_id)))::INT[] AS y FROM train_targets_nonscored) n USING (sig_id)"""
 
 _SCORED_LONG = """
 long AS (SELECT sig_id, label, y FROM (UNPIVOT train_targets_scored ON COLUMNS(* EXCLUDE (sig_id))
@@ -128,7 +132,7 @@ FROM pos a JOIN pos b USING (sig_id) JOIN r ra ON ra.label = a.label JOIN r rb O
 GROUP BY ALL"""
 
 LABEL_POWERSET = """
-WITH k AS (SELECT sig_id, list_aggregate([COLUMNS(* EXCLUDE (sig_id))]::VARCHAR[], 'string_agg', '_') || '_' AS key
+WITH k AS (SELECT sig_id, list_aggregate(list_value(*COLUMNS(* EXCLUDE (sig_id)))::VARCHAR[], 'string_agg', '_') || '_' AS key
            FROM train_targets_scored),
 codes AS (SELECT key, (row_number() OVER (ORDER BY min(sig_id)) - 1)::INT AS code, count(*)::BIGINT AS n_same
           FROM k GROUP BY key)
@@ -162,7 +166,7 @@ SELECT sig_id, label, y * (1 - 0.001) + 0.001 / 2 AS y_smooth FROM long"""
 ROW_MOMENTS = "WITH " + _CELLS + """,
 blk AS (SELECT sig_id, CASE WHEN feature LIKE 'g%' THEN 'g' ELSE 'c' END AS block, value FROM cells
         UNION ALL SELECT sig_id, 'gc', value FROM cells),
-keys AS (SELECT sig_id, b.block FROM (SELECT DISTINCT sig_id FROM both) CROSS JOIN (VALUES ('g'), ('c'), ('gc')) b(block)),
+keys AS (SELECT sig_id, b.block FROM (SELECT DISTINCT sig_id FROM allrows) CROSS JOIN (VALUES ('g'), ('c'), ('gc')) b(block)),
 m AS (SELECT sig_id, block, count(*) AS n, sum(value) AS s, avg(value) AS mean FROM blk GROUP BY ALL),
 c AS (SELECT b.sig_id, b.block, sum((value - mean) ^ 2) AS s2, sum((value - mean) ^ 3) AS s3, sum((value - mean) ^ 4) AS s4
       FROM blk b JOIN m USING (sig_id, block) GROUP BY ALL),
@@ -177,32 +181,33 @@ FROM j"""
 ROW_QUANTILES = "WITH " + _CELLS + """,
 blk AS (SELECT sig_id, CASE WHEN feature LIKE 'g%' THEN 'g' ELSE 'c' END AS block, value FROM cells
         UNION ALL SELECT sig_id, 'gc', value FROM cells),
-keys AS (SELECT sig_id, b.block FROM (SELECT DISTINCT sig_id FROM both) CROSS JOIN (VALUES ('g'), ('c'), ('gc')) b(block)),
+keys AS (SELECT sig_id, b.block FROM (SELECT DISTINCT sig_id FROM allrows) CROSS JOIN (VALUES ('g'), ('c'), ('gc')) b(block)),
 q AS (SELECT sig_id, block, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.75) AS q75,
              abs(max(value)) - abs(min(value)) AS ptp FROM blk GROUP BY ALL)
 SELECT k.sig_id, k.block, q.q25, q.q75, q.ptp FROM keys k LEFT JOIN q USING (sig_id, block)"""
 
 
-def _train_long(names, include_nulls=True):
-    inc = "INCLUDE NULLS " if include_nulls else ""
-    return (f"(SELECT sig_id, feature, CASE WHEN isnan(value) THEN NULL ELSE value END AS value FROM "
-            f"(UNPIVOT {inc}(SELECT DISTINCT sig_id, {', '.join(names)} FROM train_features) "
-            f"ON COLUMNS(* EXCLUDE (sig_id)) INTO NAME feature VALUE value))")
+def _train_long(names):
+    """CTEs ``src`` (distinct training rows, given columns) and ``l`` (long form, NULLs kept)."""
+    return (f"src AS (SELECT DISTINCT sig_id, {', '.join(names)} FROM train_features), "
+            f"l AS (SELECT sig_id, feature, CASE WHEN lower(CAST(value AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE value END AS value "
+            f"FROM (SELECT * FROM src UNPIVOT INCLUDE NULLS (value FOR feature IN ({', '.join(names)}))))")
 
 
-SQUARE_FEATURES = f"SELECT sig_id, feature || '_squared' AS feature, value * value AS value FROM {_train_long(C)}"
-ABS_FEATURES = f"SELECT sig_id, feature || '_abs' AS feature, abs(value) AS value FROM {_train_long(C)}"
-BINARIZE_FEATURES = (f"SELECT sig_id, feature || '_binary' AS feature, CASE WHEN value > 0 THEN 1.0 ELSE 0.0 END AS value "
-                     f"FROM {_train_long(G)}")
+SQUARE_FEATURES = f"WITH {_train_long(C)} SELECT sig_id, feature || '_squared' AS feature, value * value AS value FROM l"
+ABS_FEATURES = f"WITH {_train_long(C)} SELECT sig_id, feature || '_abs' AS feature, abs(value) AS value FROM l"
+BINARIZE_FEATURES = (f"WITH {_train_long(G)} SELECT sig_id, feature || '_binary' AS feature, "
+                     f"CASE WHEN value > 0 THEN 1.0 ELSE 0.0 END AS value FROM l")
 ACTIVITY_FLAGS = f"""
-WITH l AS (SELECT sig_id, feature, CASE WHEN abs(value) > 2 THEN 1 ELSE 0 END::INT AS value FROM {_train_long(G)})
-SELECT * FROM l UNION ALL SELECT sig_id, 'n_active', sum(value)::INT FROM l GROUP BY sig_id"""
+WITH {_train_long(G)},
+fl AS (SELECT sig_id, feature, CASE WHEN abs(value) > 2 THEN 1 ELSE 0 END::INT AS value FROM l)
+SELECT * FROM fl UNION ALL SELECT sig_id, 'n_active', sum(value)::INT FROM fl GROUP BY sig_id"""
 
 CLIP_COLUMNS = "WITH " + _CELLS + f""",
 b AS (SELECT feature, quantile_cont(value, 0.01) AS lo, quantile_cont(value, 0.99) AS hi FROM cells WHERE split = 'train' GROUP BY feature),
-l AS (SELECT split, sig_id, feature, CASE WHEN isnan(value) THEN NULL ELSE value END AS value
-      FROM (UNPIVOT INCLUDE NULLS both ON COLUMNS({FEATURE_RE}) INTO NAME feature VALUE value))
-SELECT l.sig_id, l.split, l.feature, least(greatest(l.value, b.lo), b.hi) AS value FROM l JOIN b USING (feature)"""
+l AS (SELECT split, sig_id, feature, CASE WHEN lower(CAST(value AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE value END AS value
+      FROM (SELECT * FROM allrows UNPIVOT INCLUDE NULLS (value FOR feature IN ({GC_LIST}))))
+SELECT l.sig_id, l.split, l.feature, CASE WHEN l.value IS NOT NULL THEN least(greatest(l.value, b.lo), b.hi) END AS value FROM l JOIN b USING (feature)"""
 
 CLIP_BLOCKS = "WITH " + _CELLS + """,
 bc AS (SELECT CASE WHEN feature LIKE 'g%' THEN 'g' ELSE 'c' END AS block, value FROM cells),
@@ -219,23 +224,24 @@ FROM cells JOIN s USING (feature) GROUP BY feature, median, iqr"""
 
 STANDARD_SCALE = "WITH " + _CELLS + f""",
 s AS (SELECT feature, avg(value) AS mean, stddev_pop(value) AS sd FROM cells GROUP BY feature),
-l AS (SELECT sig_id, feature, CASE WHEN isnan(value) THEN NULL ELSE value END AS value
-      FROM (UNPIVOT INCLUDE NULLS both ON COLUMNS({FEATURE_RE}) INTO NAME feature VALUE value))
+l AS (SELECT sig_id, feature, CASE WHEN lower(CAST(value AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE value END AS value
+      FROM (SELECT * FROM allrows UNPIVOT INCLUDE NULLS (value FOR feature IN ({GC_LIST}))))
 SELECT l.sig_id, l.feature, CASE WHEN l.value IS NULL THEN NULL WHEN s.sd = 0 THEN 0.0 ELSE (l.value - s.mean) / s.sd END AS value
 FROM l JOIN s USING (feature)"""
 
 VARIANCE_FILTER = "WITH " + _CELLS + f""",
-names AS (SELECT feature FROM (UNPIVOT INCLUDE NULLS (SELECT * FROM train_features LIMIT 1) ON COLUMNS({FEATURE_RE}) INTO NAME feature VALUE value)),
+one AS (SELECT * FROM train_features LIMIT 1),
+names AS (SELECT feature FROM (SELECT * FROM one UNPIVOT INCLUDE NULLS (value FOR feature IN ({GC_LIST})))),
 v AS (SELECT feature, var_pop(value) AS variance FROM cells GROUP BY feature)
 SELECT n.feature, v.variance, coalesce(v.variance > 0.8, false) AS kept FROM names n LEFT JOIN v USING (feature)"""
 
 CONTROL_BASELINES = "WITH " + _CELLS + f""",
-ctl AS (SELECT cp_dose || '_' || CAST(cp_time AS VARCHAR) AS cell, sig_id FROM both
+ctl AS (SELECT cp_dose || '_' || CAST(cp_time AS VARCHAR) AS cell, sig_id FROM allrows
         WHERE cp_type = 'ctl_vehicle' AND cp_dose IN ('D1', 'D2') AND cp_time IN (24, 48, 72)),
 base AS (SELECT ctl.cell, cells.feature, avg(cells.value) AS baseline FROM cells JOIN ctl USING (sig_id) GROUP BY ALL),
 grid AS (SELECT * FROM (VALUES ('D1_24'), ('D1_48'), ('D1_72'), ('D2_24'), ('D2_48'), ('D2_72')) t(cell)),
-l AS (SELECT sig_id, feature, CASE WHEN isnan(value) THEN NULL ELSE value END AS x
-      FROM (UNPIVOT INCLUDE NULLS both ON COLUMNS({FEATURE_RE}) INTO NAME feature VALUE value))
+l AS (SELECT sig_id, feature, CASE WHEN lower(CAST(value AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE value END AS x
+      FROM (SELECT * FROM allrows UNPIVOT INCLUDE NULLS (value FOR feature IN ({GC_LIST}))))
 SELECT l.sig_id, l.feature, grid.cell, base.baseline,
        CASE WHEN base.baseline <> 0 THEN l.x / base.baseline END AS ratio
 FROM l CROSS JOIN grid LEFT JOIN base ON base.cell = grid.cell AND base.feature = l.feature"""
@@ -262,7 +268,7 @@ r AS (SELECT *, row_number() OVER (PARTITION BY "table", col ORDER BY n DESC, va
 SELECT "table", col, string_agg(value || '(' || n || ')', '/' ORDER BY rn) AS samples FROM r WHERE rn <= 10 GROUP BY ALL"""
 
 BEST_TRIALS = """
-WITH t AS (SELECT DISTINCT * FROM study_trials WHERE state = 'COMPLETE' AND value IS NOT NULL AND isfinite(value)),
+WITH t AS (SELECT DISTINCT * FROM study_trials WHERE state = 'COMPLETE' AND value IS NOT NULL AND isfinite(value) AND lower(CAST(value AS VARCHAR)) NOT LIKE '%nan%'),
 r AS (SELECT *, row_number() OVER (PARTITION BY study ORDER BY value, number) AS rn, count(*) OVER (PARTITION BY study) AS n_complete FROM t)
 SELECT study, number, value, n_complete::BIGINT AS n_complete, params_learning_rate, params_num_leaves, params_max_depth,
        params_feature_fraction, params_hidden_units, params_dropout, params_optimizer, params_label_smoothing
@@ -271,8 +277,9 @@ FROM r WHERE rn = 1"""
 _NUMERIC = ["cp_time"] + G + C
 
 APPROX_PROFILE_COLUMNS_EXACT_PART = f"""
-WITH l AS (SELECT col, CASE WHEN isnan(value::DOUBLE) THEN NULL ELSE value::DOUBLE END AS value
-           FROM (UNPIVOT INCLUDE NULLS (SELECT {", ".join(_NUMERIC)} FROM train_features) ON COLUMNS(*) INTO NAME col VALUE value)),
+WITH src AS (SELECT {", ".join(_NUMERIC)} FROM train_features),
+l AS (SELECT col, CASE WHEN lower(CAST(value::DOUBLE AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE value::DOUBLE END AS value
+           FROM (SELECT * FROM src UNPIVOT INCLUDE NULLS (value FOR col IN ({", ".join(_NUMERIC)})))),
 s AS (SELECT col, count(value)::BIGINT AS count, (count(*) - count(value))::BIGINT AS "null",
              count(DISTINCT value)::BIGINT AS approx_unique, min(value) AS min, max(value) AS max FROM l GROUP BY col),
 t AS (SELECT 'sig_id' AS col, count(sig_id)::BIGINT AS count, (count(*) - count(sig_id))::BIGINT AS "null",
@@ -282,8 +289,9 @@ t AS (SELECT 'sig_id' AS col, count(sig_id)::BIGINT AS count, (count(*) - count(
 SELECT * FROM s UNION ALL SELECT * FROM t"""
 
 PROFILE_OVERVIEW = f"""
-WITH l AS (SELECT col, CASE WHEN isnan(value::DOUBLE) THEN NULL ELSE value::DOUBLE END AS value
-           FROM (UNPIVOT INCLUDE NULLS (SELECT {", ".join(_NUMERIC)} FROM train_features) ON COLUMNS(*) INTO NAME col VALUE value)),
+WITH src AS (SELECT {", ".join(_NUMERIC)} FROM train_features),
+l AS (SELECT col, CASE WHEN lower(CAST(value::DOUBLE AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE value::DOUBLE END AS value
+           FROM (SELECT * FROM src UNPIVOT INCLUDE NULLS (value FOR col IN ({", ".join(_NUMERIC)})))),
 tbl AS (SELECT (SELECT count(*) FROM train_features)::BIGINT AS n_rows,
                (SELECT count(*) FROM duckdb_columns() WHERE table_name = 'train_features')::INT AS n_cols,
                (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM train_features)) FROM train_features)::BIGINT AS duplicate_rows),
@@ -299,7 +307,7 @@ FROM s, tbl, miss"""
 
 PROFILE_HISTOGRAMS = f"""
 WITH l AS (SELECT col, value FROM (UNPIVOT (SELECT DISTINCT sig_id, {", ".join(G + C)} FROM train_features)
-                                    ON COLUMNS(* EXCLUDE (sig_id)) INTO NAME col VALUE value) WHERE NOT isnan(value)),
+                                    ON COLUMNS(* EXCLUDE (sig_id)) INTO NAME col VALUE value) WHERE value IS NOT NULL AND lower(CAST(value AS VARCHAR)) NOT LIKE '%nan%'),
 mm AS (SELECT col, min(value) AS lo, max(value) AS hi FROM l GROUP BY col),
 b AS (SELECT l.col, CASE WHEN hi = lo THEN 0 ELSE least(floor((value - lo) / ((hi - lo) / 10)), 9) END::INT AS bin
       FROM l JOIN mm USING (col)),
@@ -312,7 +320,7 @@ FROM grid g LEFT JOIN c ON c.col = g.col AND c.bin = g.bin"""
 PROFILE_CORRELATIONS = f"""
 WITH l AS (SELECT sig_id, col, value, CAST(substr(col, 3) AS INT) AS idx
            FROM (UNPIVOT (SELECT DISTINCT sig_id, {", ".join(C)} FROM train_features)
-                 ON COLUMNS(* EXCLUDE (sig_id)) INTO NAME col VALUE value) WHERE NOT isnan(value)),
+                 ON COLUMNS(* EXCLUDE (sig_id)) INTO NAME col VALUE value) WHERE value IS NOT NULL AND lower(CAST(value AS VARCHAR)) NOT LIKE '%nan%'),
 p AS (SELECT a.col AS col_a, b.col AS col_b, a.value AS va, b.value AS vb
       FROM l a JOIN l b ON a.sig_id = b.sig_id AND a.idx < b.idx),
 r AS (SELECT col_a, col_b, va, vb,
@@ -328,12 +336,12 @@ ids AS (SELECT DISTINCT sig_id FROM test_features)
 SELECT ids.sig_id, s.label, s.p FROM ids CROSS JOIN s"""
 
 KNN_MULTILABEL = f"""
-WITH tr AS (SELECT sig_id, feature, coalesce(CASE WHEN isnan(value) THEN NULL ELSE value END, 0) AS v
-            FROM (UNPIVOT INCLUDE NULLS (SELECT DISTINCT sig_id, {", ".join(G + C)} FROM train_features)
-                  ON COLUMNS(* EXCLUDE (sig_id)) INTO NAME feature VALUE value)),
-te AS (SELECT sig_id, feature, coalesce(CASE WHEN isnan(value) THEN NULL ELSE value END, 0) AS v
-       FROM (UNPIVOT INCLUDE NULLS (SELECT DISTINCT sig_id, {", ".join(G + C)} FROM test_features)
-             ON COLUMNS(* EXCLUDE (sig_id)) INTO NAME feature VALUE value)),
+WITH trs AS (SELECT DISTINCT sig_id, {", ".join(G + C)} FROM train_features),
+tes AS (SELECT DISTINCT sig_id, {", ".join(G + C)} FROM test_features),
+tr AS (SELECT sig_id, feature, coalesce(CASE WHEN lower(CAST(value AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE value END, 0) AS v
+            FROM (SELECT * FROM trs UNPIVOT INCLUDE NULLS (value FOR feature IN ({GC_LIST})))),
+te AS (SELECT sig_id, feature, coalesce(CASE WHEN lower(CAST(value AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE value END, 0) AS v
+       FROM (SELECT * FROM tes UNPIVOT INCLUDE NULLS (value FOR feature IN ({GC_LIST})))),
 d AS (SELECT te.sig_id AS q, tr.sig_id AS t, sum((te.v - tr.v) * (te.v - tr.v)) AS d2
       FROM te JOIN tr USING (feature) GROUP BY ALL),
 nn AS (SELECT q, t FROM (SELECT q, t, row_number() OVER (PARTITION BY q ORDER BY d2, t) AS rn FROM d) WHERE rn <= 20),
