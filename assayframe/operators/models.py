@@ -186,7 +186,7 @@ def linear_scores(df: DataFrame, names: Sequence[str], weights: np.ndarray, bias
     """
     cells = []
     for j, n in enumerate(names):
-        terms = [F.element_at("x", i + 1) * F.lit(float(weights[i, j])) for i in np.nonzero(weights[:, j])[0]]
+        terms = [F.element_at("x", int(i) + 1) * F.lit(float(weights[i, j])) for i in np.nonzero(weights[:, j])[0]]
         z = F.lit(float(bias[j]))
         for t in terms:
             z = z + t
