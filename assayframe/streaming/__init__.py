@@ -1 +1 @@
-
+"""Reserved for incremental jobs; every job of the library is a batch job today."""
