@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from assayframe.functions.columns import GROUP, ID
 from assayframe.functions.stats import hash_uniform
+from assayframe.operators import boosting as B
 from assayframe.operators import ensemble as E
 from assayframe.operators import metrics as X
 from assayframe.operators import models as M
 from assayframe.operators import nets as N
 from assayframe.operators.folds import group_multilabel_kfold
+from assayframe.operators.prepare import is_control
 from assayframe.plans.features import train_blocks
 from assayframe.session import work_dir
 from assayframe.sources.tables import (DRUGS, NONSCORED, SCORED, TEMPLATE, TEST_FEATURES, TRAIN_FEATURES,
@@ -162,6 +164,28 @@ def svm_per_label(spark: SparkSession, base: str) -> DataFrame:
                              .otherwise(F.lit(0.0)).alias("p"))
 
 
+def boosted_trees(spark: SparkSession, base: str, params: B.BoostParams | None = None,
+                  valid_share: float = 0.2) -> DataFrame:
+    """Log-loss boosting of depth-one trees per scored label on treated training rows.
+
+    Defaults: learning rate 0.01, at least 969 rows per leaf, 80% of rows and half of
+    the features sampled per round.  Each label stops early on an inner validation
+    split made of a fifth of the drugs (whole drugs, so no compound sits on both sides);
+    test predictions of control samples are 0.
+    """
+    params = params or B.BoostParams()
+    inputs = ModelInputs(spark, base)
+    drugs = read_table(spark, base, DRUGS).select(ID, GROUP)
+    group = F.coalesce(F.col(GROUP), F.col(ID))
+    rows = (inputs.train.join(drugs, ID, "left")
+            .withColumn("valid", hash_uniform(F.lit(params.seed), F.lit("boost-valid"), group) < valid_share))
+    model = B.fit_stumps(rows.select(ID, "x", "y", "valid"), len(inputs.feature_names),
+                         len(inputs.label_names), params)
+    scored = B.score_stumps(inputs.test, model, inputs.label_names)
+    controls = inputs.test.filter(is_control()).select(ID)
+    return E.zero_controls(scored, controls).select(ID, "label", "p")
+
+
 def logistic_multilabel(spark: SparkSession, base: str) -> DataFrame:
     """Linear sigmoid model for every scored label, trained jointly on labels smoothed by 0.001."""
     inputs = ModelInputs(spark, base, smoothing=0.001)
