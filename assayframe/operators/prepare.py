@@ -75,6 +75,11 @@ def drop_controls(features: DataFrame, *label_tables: DataFrame) -> tuple[DataFr
     return (treated, *[t.join(keep, ID, "left_semi") for t in label_tables])
 
 
+def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Inner equi-join of feature rows with their label row by sample id."""
+    return features.join(labels, ID)
+
+
 def attach_groups(df: DataFrame, groups: DataFrame) -> DataFrame:
     """Left join adding the group key; samples without a group row keep NULL."""
     return df.join(groups.select(ID, GROUP), ID, "left")
