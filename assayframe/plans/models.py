@@ -304,9 +304,11 @@ def ablation_study(spark: SparkSession, base: str) -> DataFrame:
     """Cross-validated loss of the linear model under each feature recipe, against the base recipe."""
     from assayframe.plans.features import apply_recipe
     from assayframe.operators.prepare import union_splits
+    import copy
     rows = []
+    shared = ModelInputs(spark, base)
     for name, steps in ABLATIONS.items():
-        inputs = ModelInputs(spark, base)
+        inputs = copy.copy(shared)
         if steps:
             df, names = train_blocks(spark, base)
             test = distinct_samples(with_blocks(read_table(spark, base, TEST_FEATURES)))
