@@ -138,17 +138,25 @@ def exact_knn(train: DataFrame, queries: DataFrame, k: int = 20, weights: Sequen
                 tx = N._stack(pdf["x"], qm.shape[1])
                 if w is not None:
                     tx = tx * np.sqrt(w)
-                d2 = (np.sum(qm * qm, axis=1)[:, None] - 2 * qm @ tx.T + np.sum(tx * tx, axis=1)[None, :])
-                d2 = np.maximum(d2, 0.0)
+                qq, tt = np.sum(qm * qm, axis=1), np.sum(tx * tx, axis=1)
+                approx = qq[:, None] - 2 * qm @ tx.T + tt[None, :]
                 ids = pdf[ID].to_numpy()
                 kk = min(k, len(ids))
-                # Order by (distance, id): sort ids once, then a stable sort on distance.
-                by_id = np.argsort(ids, kind="stable")
-                d_sorted = d2[:, by_id]
-                top = np.argsort(d_sorted, axis=1, kind="stable")[:, :kk]
-                rows = np.repeat(np.arange(len(q_names)), kk)
-                cols = by_id[top.ravel()]
-                yield pd.DataFrame({"query_id": q_names[rows], ID: ids[cols], "d2": d2[rows, cols]})
+                # The expanded form only prunes: every row within rounding error of the
+                # k-th distance is kept and its distance recomputed directly, so equal
+                # distances stay equal and ties are broken by id.
+                kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
+                tol = 1e-9 * (qq + tt.max()) + 1e-12
+                q_out, t_out, d_out = [], [], []
+                for i in range(len(q_names)):
+                    cand = np.nonzero(approx[i] <= kth[i] + tol[i])[0]
+                    exact = np.sum((tx[cand] - qm[i]) ** 2, axis=1)
+                    order = np.lexsort((ids[cand], exact))[:kk]
+                    q_out.append(np.full(len(order), i))
+                    t_out.append(cand[order])
+                    d_out.append(exact[order])
+                rows, cols = np.concatenate(q_out), np.concatenate(t_out)
+                yield pd.DataFrame({"query_id": q_names[rows], ID: ids[cols], "d2": np.concatenate(d_out)})
 
         cand = train.select(ID, "x").mapInPandas(local_top, f"query_id string, {ID} string, d2 double")
         results.append(cand)
