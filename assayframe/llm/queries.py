@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayframe.llm import langid, licenses, mixing, packing
+from assayframe.llm import langid, licenses, minhash, mixing, packing
 from assayframe.sources.tables import read_table
 
 DOCUMENTS = "documents"
@@ -52,3 +52,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices found in every document."""
     return licenses.scan_licenses(read_table(spark, folder, DOCUMENTS).select("doc_id", "text")).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 80% of their word pairs."""
+    return minhash.near_duplicates(read_table(spark, folder, DOCUMENTS))
