@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayframe.llm import langid, licenses, minhash, mixing, packing
+from assayframe.llm import embedding_dedup, langid, licenses, minhash, mixing, packing, topk
 from assayframe.sources.tables import read_table
 
 DOCUMENTS = "documents"
@@ -57,3 +57,17 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80% of their word pairs."""
     return minhash.near_duplicates(read_table(spark, folder, DOCUMENTS))
+
+
+def _embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of at least 0.98."""
+    return embedding_dedup.near_duplicate_vectors(_embeddings(spark, folder)).withColumnRenamed("id", "vec_id")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best inner products of every hundredth vector among all vectors."""
+    return topk.search(_embeddings(spark, folder), F.col("id") % 100 == 0).withColumnRenamed("id", "vec_id")
