@@ -1,7 +1,7 @@
 """Fast whole-text tokenisation inside Spark tasks.
 
 Subword tokenisers that drop white space encode each word on its own, so a text's
-ids are its words' ids in a row.  Every distinct word is encoded once per Python
+ids are its words' ids in a row.  Distinct words are encoded once per Python
 worker and remembered; a text is then one join over the remembered ids.
 """
 
@@ -9,22 +9,33 @@ from __future__ import annotations
 
 import re
 import struct
+import unicodedata
 from collections.abc import Iterable, Sequence
+from itertools import islice
 
-REMEMBERED_WORDS = 1_000_000
-_RUNS = re.compile(r"[a-z]+|[^a-z]+")
+#: Words, and as many letter runs, that a worker remembers at most; forgetting changes no result.
+REMEMBERED = 500_000
+_RUNS = re.compile(r"[^\W\d_]+|[\W\d_]+")
+#: Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARS = dict(zip([*_PRINTABLE, *(b for b in range(256) if b not in _PRINTABLE)],
+                       [*_PRINTABLE, *range(256, 324)], strict=True))
 
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _trimmed(memory: dict) -> dict:
+    """Words learned first are the common ones and stay."""
+    return dict(islice(memory.items(), REMEMBERED // 2)) if len(memory) > REMEMBERED else memory
+
+
 class WordTokenizer:
-    """Texts to little-endian 32-bit ids for a lower-casing tokeniser that splits at white space.
+    """Texts to little-endian 32-bit ids for a byte-level, lower-casing tokeniser that splits at white space.
 
-    ``definition`` is the tokeniser's JSON text, so tasks need no file.  The
-    memory of words is emptied when it reaches ``REMEMBERED_WORDS`` entries,
-    which bounds a worker's memory and changes no result.
+    ``definition`` is the tokeniser's JSON text, so tasks need no file.  Strings of
+    special tokens in a text are ordinary text.
     """
 
     def __init__(self, definition: str) -> None:
@@ -38,32 +49,40 @@ class WordTokenizer:
     def _learn(self, words: set[bytes]) -> None:
         """Remember the ids of new words.
 
-        In an ASCII word without apostrophe the tokeniser always splits between
-        letters and other characters, so its runs are remembered too: most new
-        words are known letters with other punctuation.  A run of lower-case
-        letters goes straight to the merge model.
+        In a normalised word without apostrophe the tokeniser always splits
+        between letters and other characters, so runs are remembered too: most
+        new words are known letters with other punctuation.  Letters go straight
+        to the merge model.
         """
-        plain = {w: _RUNS.findall(w.decode()) for w in words if w.isascii() and b"'" not in w}
-        whole = [w.decode("utf-8", "replace") for w in words - plain.keys()]
-        if len(self.runs) > REMEMBERED_WORDS:
-            self.runs.clear()
+        plain, whole = {}, []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            if "'" not in text and (text.isascii() or text == text.lower() == unicodedata.normalize("NFC", text)):
+                plain[word] = _RUNS.findall(text)
+            else:
+                whole.append((word, text))
+        self.runs = _trimmed(self.runs)
         new = set().union(*plain.values()) - self.runs.keys()
-        letters = {r for r in new if r.isalpha()}
-        merge = self.tokenizer.model.tokenize
-        self.runs.update((r, _packed([t.id for t in merge(r)])) for r in letters)
-        self.runs.update(self._whole(list(new - letters)))
+        merge, others = self.tokenizer.model.tokenize, []
+        for run in new:
+            if run.isalpha():
+                as_bytes = run if run.isascii() else run.encode().decode("latin-1").translate(_BYTE_CHARS)
+                self.runs[run] = _packed([t.id for t in merge(as_bytes)])
+            else:
+                others.append((run, run))
+        self.runs.update(self._whole(others))
         runs = self.runs.__getitem__
-        self.words.update((w, b"".join(map(runs, parts))) for w, parts in plain.items())
-        self.words.update((w.encode(), ids) for w, ids in self._whole(whole))
+        self.words.update((word, b"".join(map(runs, parts))) for word, parts in plain.items())
+        self.words.update(self._whole(whole))
 
-    def _whole(self, texts: list[str]) -> Iterable[tuple[str, bytes]]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return ((t, _packed(e.ids)) for t, e in zip(texts, encoded, strict=True))
+    def _whole(self, named: list[tuple]) -> Iterable[tuple]:
+        encoded = self.tokenizer.encode_batch_fast([text for _, text in named], add_special_tokens=False)
+        return ((name, _packed(e.ids)) for (name, _), e in zip(named, encoded, strict=True))
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text; NULL has none."""
         split = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
+        self.words = _trimmed(self.words)
         self._learn(set().union(*split) - self.words.keys())
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        ids = self.words.__getitem__
+        return [b"".join(map(ids, words)) for words in split]
