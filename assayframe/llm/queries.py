@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayframe.llm import embedding_dedup, langid, licenses, minhash, mixing, packing, topk
+from assayframe.llm import embedding_dedup, langid, licenses, minhash, mixing, ngram_lm, packing, topk
 from assayframe.sources.tables import read_table
 
 DOCUMENTS = "documents"
@@ -71,3 +71,10 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best inner products of every hundredth vector among all vectors."""
     return topk.search(_embeddings(spark, folder), F.col("id") % 100 == 0).withColumnRenamed("id", "vec_id")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; one seventh of them is held out from learning."""
+    held_out = langid.in_fold(F.col("doc_id"), 7, 2)
+    scores = ngram_lm.score_documents(read_table(spark, folder, DOCUMENTS), ~held_out, langid.in_fold(F.col("doc_id"), 7, 3))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
