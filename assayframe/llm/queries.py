@@ -7,13 +7,15 @@ with one row per document, piece, vector or page.
 from __future__ import annotations
 
 import os
+import uuid
 import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayframe.llm import embedding_dedup, langid, licenses, minhash, mixing, ngram_lm, packing, topk
+from assayframe.llm import embedding_dedup, langid, licenses, minhash, mixing, ngram_lm, packing, topk, warc
+from assayframe.session import work_dir
 from assayframe.sources.tables import read_table
 
 DOCUMENTS = "documents"
@@ -78,3 +80,12 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = langid.in_fold(F.col("doc_id"), 7, 2)
     scores = ngram_lm.score_documents(read_table(spark, folder, DOCUMENTS), ~held_out, langid.in_fold(F.col("doc_id"), 7, 3))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC bundles and read back."""
+    pages = read_table(spark, folder, "pages").select(F.col("page_id").alias("id"), "url",
+                                                      F.encode("html", "UTF-8").alias("payload"))
+    index = warc.write_bundles(pages, work_dir(spark, "warc", uuid.uuid4().hex))
+    return warc.read_bundles(index).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest",
+                                           "record_type", "refers_to")
