@@ -95,9 +95,8 @@ def learn_prototypes(docs: DataFrame, dimensions: int = DIMENSIONS, seed: int =
     return dict(sorted(prototypes.items()))
 
 
-def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text: str = "text",
-                     dimensions: int = DIMENSIONS, seed: int = 5) -> DataFrame:
-    """All columns of ``docs`` with ``lang_pred`` and ``score``, the cosine cut to 0..1."""
+def language_of(text: Column, prototypes: dict[str, np.ndarray], dimensions: int = DIMENSIONS, seed: int = 5) -> Column:
+    """``struct<lang_pred, score>``: the best language and its cosine, cut to 0..1."""
     names = np.array([*prototypes, UNKNOWN], object)
     known = np.array([p / (np.linalg.norm(p) or 1.0) for p in prototypes.values()]).reshape(-1, dimensions)
 
@@ -117,8 +116,14 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text: s
                 found.append(pd.DataFrame({"lang_pred": names[best], "score": score}))
             yield pd.concat(found, ignore_index=True) if found else pd.DataFrame({"lang_pred": [], "score": []})
 
-    return (docs.withColumn("_language", predict(F.col(text)))
-            .select(*[docs[c] for c in docs.columns], "_language.lang_pred", "_language.score"))
+    return predict(text)
+
+
+def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``; columns of these names are replaced."""
+    kept = [docs[c] for c in docs.columns if c not in ("lang_pred", "score")]
+    return docs.select(*kept, language_of(docs["text"], prototypes).alias("_language")).select(
+        *[c for c in docs.columns if c not in ("lang_pred", "score")], "_language.*")
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:

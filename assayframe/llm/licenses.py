@@ -49,7 +49,7 @@ def word_bigrams(line: Column) -> Column:
 
 
 def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, threshold: float = 0.8) -> DataFrame:
-    """All columns of ``docs`` with the matches found in ``text``.
+    """``docs`` with the matches found in ``text``; columns of the new names are replaced.
 
     ``license`` and ``dice`` are the best match, ``licenses`` all notices found,
     ``license_lines`` the number of matching lines.
@@ -68,9 +68,9 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, thresho
 
     by_line = F.filter(F.transform(F.transform(F.split(normalised(F.coalesce("text", F.lit(""))), "\n"), word_bigrams),
                                    matches), lambda found: F.size(found) > 0)
-    found = F.flatten("_by_line")
-    return (docs.withColumn("_by_line", by_line)
-            .select(*[docs[c] for c in docs.columns],
-                    F.array_min(found)["name"].alias("license"), (-F.array_min(found)["less"]).alias("dice"),
-                    F.array_sort(F.array_distinct(F.transform(found, lambda m: m["name"]))).alias("licenses"),
-                    F.size("_by_line").cast("long").alias("license_lines")))
+    found = F.flatten("_license_lines")
+    return (docs.withColumn("_license_lines", by_line)
+            .withColumns({"license": F.array_min(found)["name"], "dice": -F.array_min(found)["less"],
+                          "licenses": F.array_sort(F.array_distinct(F.transform(found, lambda m: m["name"]))),
+                          "license_lines": F.size("_license_lines").cast("long")})
+            .drop("_license_lines"))

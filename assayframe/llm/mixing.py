@@ -81,7 +81,6 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with their columns."""
-    copies = mix_sources(docs, **settings).filter("copies > 0").select(F.col("doc_id").alias("_taken_id"), "copies")
-    return (docs.join(copies, F.col("doc_id") == F.col("_taken_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(*[docs[c] for c in docs.columns]))
+    copies = (mix_sources(docs.select("doc_id", "source", "text"), **settings).filter("copies > 0")
+              .select(F.col("doc_id").alias("_taken_id"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))))
+    return docs.join(copies, docs["doc_id"] == F.col("_taken_id")).select(*[docs[c] for c in docs.columns])

@@ -22,8 +22,8 @@ from assayframe.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text is in a language of the corpus; those without letters go."""
-    found = langid.predict_language(docs, langid.learn_prototypes(docs))
-    return found.filter(found["lang_pred"] != langid.UNKNOWN).select(*[found[c] for c in docs.columns])
+    language = langid.language_of(docs["text"], langid.learn_prototypes(docs))
+    return docs.filter(language["lang_pred"] != langid.UNKNOWN)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
