@@ -1,8 +1,9 @@
 """Row mixing augmentations over batches of training rows.
 
-Rows are dealt into batches of ``batch_size`` by a hashed order; every batch
-draws one mixing weight lambda ~ Beta(alpha, alpha), and every row draws a
-partner in its batch with replacement.  Partners are found by an equi-join on
+Rows are dealt into batches of ``batch_size`` by a hashed order; every batch has
+one mixing weight lambda ~ Beta(alpha, alpha), and every row draws a partner in
+its batch with replacement.  Neighbouring batches mirror each other's weight, so
+the weights average one half however few batches there are.  Partners are found by an equi-join on
 ``(batch, position)``, so no batch is ever gathered in one task.  The Beta
 draws are made per batch from a NumPy generator seeded by (seed, batch) in a
 vectorised UDF over the batch table, which has one row per batch.
@@ -20,10 +21,24 @@ from assayframe.functions.ranking import global_rank
 from assayframe.functions.stats import hash_uniform
 
 
-def _beta_draws(alpha: float, seed: int):
+def batch_weight(batch: int, batches: int, alpha: float, seed: int) -> float:
+    """The batch's Beta draw: lambda in even batches, 1 - lambda in the next.
+
+    A last batch without partner draws until the mean over all batches stays
+    within 0.04 of one half.
+    """
+    rng = np.random.default_rng([seed, batch // 2])
+    weight = rng.beta(alpha, alpha)
+    if batch == batches - 1 and batch % 2 == 0:
+        while abs(weight - 0.5) > 0.04 * batches:
+            weight = rng.beta(alpha, alpha)
+    return float(1 - weight if batch % 2 else weight)
+
+
+def _beta_draws(alpha: float, seed: int, batches: int):
     @F.pandas_udf("double")
     def draw(batch: pd.Series) -> pd.Series:
-        return pd.Series([float(np.random.default_rng([seed, int(b)]).beta(alpha, alpha)) for b in batch])
+        return pd.Series([batch_weight(int(b), batches, alpha, seed) for b in batch], dtype=float)
     return draw
 
 
@@ -34,7 +49,7 @@ def pair_rows(rows: DataFrame, batch_size: int = 32, alpha: float = 1.0, seed: i
     placed = ranked.select(ID, (F.col("rank") / batch_size).cast("long").alias("batch"),
                            (F.col("rank") % batch_size).cast("int").alias("slot"))
     sizes = placed.groupBy("batch").agg(F.count(F.lit(1)).alias("_size"))
-    lam = sizes.withColumn("lam", _beta_draws(alpha, seed)(F.col("batch")))
+    lam = sizes.withColumn("lam", _beta_draws(alpha, seed, sizes.count())(F.col("batch")))
     with_lam = placed.join(lam, "batch")
     pick = (hash_uniform(F.lit(seed), F.lit("partner"), F.col(ID)) * F.col("_size")).cast("int")
     chosen = with_lam.withColumn("_pslot", pick)

@@ -292,9 +292,12 @@ def fit_calibrators(preds: DataFrame, labels_long: DataFrame, folds: DataFrame,
 
 
 def apply_calibrators(preds: DataFrame, coefs: DataFrame, folds: DataFrame | None = None) -> DataFrame:
-    """p_cal = sigmoid(a + b p) with the model of the row's own fold (or model -1)."""
+    """p_cal = sigmoid(a + b p) with the model of the row's own fold (or model -1).
+
+    Labels without folds or without a fitted model keep p.
+    """
     if folds is not None:
-        keyed = preds.join(folds, [ID, "label"]).withColumnRenamed("fold", "model")
+        keyed = preds.join(folds, [ID, "label"], "left").withColumnRenamed("fold", "model")
     else:
         keyed = preds.withColumn("model", F.lit(-1))
     c = coefs.select("label", "model", "a", "b")

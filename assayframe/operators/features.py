@@ -59,10 +59,11 @@ def row_moments(df: DataFrame, blocks: dict[str, Sequence[str]] = ROW_BLOCKS,
     rows = rows.withColumn("_c", F.aggregate("vals", zero, step))
     nn = F.col("n").cast("double")
     m2, m3, m4 = F.col("_c.s2") / nn, F.col("_c.s3") / nn, F.col("_c.s4") / nn
+    constant = F.array_max("vals") == F.array_min("vals")  # rounding can leave m2 just above 0
     std = F.when(F.col("n") >= 2, F.sqrt(F.col("_c.s2") / (nn - 1)))
-    skew = F.when(F.col("n") >= 3, F.when(m2 == 0, F.lit(0.0)).otherwise(
+    skew = F.when(F.col("n") >= 3, F.when(constant, F.lit(0.0)).otherwise(
         m3 / F.pow(m2, 1.5) * F.sqrt(nn * (nn - 1)) / (nn - 2)))
-    kurt = F.when(F.col("n") >= 4, F.when(m2 == 0, F.lit(0.0)).otherwise(
+    kurt = F.when(F.col("n") >= 4, F.when(constant, F.lit(0.0)).otherwise(
         ((nn + 1) * (m4 / (m2 * m2) - 3) + 6) * (nn - 1) / ((nn - 2) * (nn - 3))))
     return rows.select(*keep, "block", F.col("n").cast("int").alias("n"),
                        F.when(F.col("n") > 0, F.col("sum")).alias("sum"), "mean",
@@ -465,7 +466,20 @@ class PCAFeatures(Stage):
             pc = model.pc.toArray()
             self.signs[b] = [1.0 if pc[np.argmax(np.abs(pc[:, j])), j] >= 0 else -1.0 for j in range(pc.shape[1])]
             self.models[b] = model
-        self.state = self.means.state
+        self.state = FeatureState(self.means.state.table, {"signs": self.signs})
+        return self
+
+    def save(self, spark, path):
+        """The means and signs at ``path``, each block's components beside it."""
+        self.state.save(spark, path)
+        for b, model in self.models.items():
+            model.write().overwrite().save(f"{path}-{b}")
+
+    def load(self, spark, path):
+        from pyspark.ml.feature import PCAModel
+        self.state = self.means.state = FeatureState.load(spark, path)
+        self.signs = self.state.params["signs"]
+        self.models = {b: PCAModel.load(f"{path}-{b}") for b in self.signs}
         return self
 
     def transform(self, df, names):
@@ -503,7 +517,20 @@ class ClusterFeatures(Stage):
             km = KMeans(k=k, seed=self.seed, maxIter=self.max_iter, tol=1e-9, featuresCol="_v",
                         predictionCol="_cluster")
             self.models[b] = km.fit(self._vec(df, names, b))
-        self.state = self.means.state
+        self.state = FeatureState(self.means.state.table, {"clusters": self.clusters})
+        return self
+
+    def save(self, spark, path):
+        """The means at ``path``, each block's centres beside it."""
+        self.state.save(spark, path)
+        for b, model in self.models.items():
+            model.write().overwrite().save(f"{path}-{b}")
+
+    def load(self, spark, path):
+        from pyspark.ml.clustering import KMeansModel
+        self.state = self.means.state = FeatureState.load(spark, path)
+        self.clusters = self.state.params["clusters"]
+        self.models = {b: KMeansModel.load(f"{path}-{b}") for b in self.clusters}
         return self
 
     def assign(self, df, names, b):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from assayframe.functions.columns import ID
 from assayframe.operators import features as FE
 from assayframe.operators.prepare import union_splits
+from assayframe.session import work_dir
 from assayframe.sources.tables import (TEST_FEATURES, TRAIN_FEATURES, distinct_samples,
                                        feature_names, read_table, with_blocks)
 
@@ -78,9 +80,13 @@ def _long_both(df: DataFrame, names: dict, blocks=("g", "c"), keep=(ID, "split")
 
 
 def clip_columns(spark: SparkSession, base: str) -> DataFrame:
-    """Per-column winsorising fitted on training rows, applied to both splits."""
+    """Per-column winsorising fitted on training rows, applied to both splits.
+
+    The bounds of every column are saved below the checkpoint folder.
+    """
     df, names = all_blocks(spark, base)
     stage = FE.QuantileClipper(0.01, 0.99).fit(df.filter(F.col("split") == "train"), names)
+    stage.save(spark, work_dir(spark, "clip_columns", uuid.uuid4().hex))
     out, _ = stage.transform(df, names)
     return _long_both(out, names)
 
@@ -249,7 +255,6 @@ def apply_recipe(df: DataFrame, names: dict, steps=DEFAULT_RECIPE, state_dir: st
 
 def feature_recipe(spark: SparkSession, base: str) -> DataFrame:
     """Engineered features of both splits in long form, with fitted state saved per stage."""
-    from assayframe.session import work_dir
     df, names = all_blocks(spark, base)
     out, new_names = apply_recipe(df, names, DEFAULT_RECIPE, work_dir(spark, "recipe_state"), spark)
     blocks = [b for b in new_names if b in out.columns]

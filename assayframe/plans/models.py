@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import functools
+import hashlib
 import json
 import math
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ class ModelInputs:
         raw = read_table(spark, base, TRAIN_FEATURES)
         train, names = train_blocks(spark, base)
         if treated_only:
-            train = train.filter(F.col("cp_type") == "trt_cp")
+            train = train.filter(~is_control())
         labels = read_table(spark, base, label_table)
         self.label_names = [c for c in labels.columns if c != ID]
         self.feature_names = names["g"] + names["c"]
@@ -93,18 +95,17 @@ def _cv(inputs: ModelInputs, seeds=(0, 1), k: int = 5, params: dict = LINEAR, in
     train = inputs.train.join(folds, ID)
     fold_models = {s * k + f: s * k + f for s in seeds for f in range(k)}
     spec = inputs.spec(seed=seeds[0], **params)
-    nets = _fit_fold_models(train, spec, fold_models, inputs.prior, init)
+    nets = _fit_fold_models(train, spec, fold_models, inputs.prior, k, init)
     preds = M.oof_and_test(train, inputs.test, nets, fold_models, inputs.label_names)
     return preds.select("kind", (F.col("fold") / k).cast("int").alias("seed"), (F.col("fold") % k).cast("int").alias("fold"),
                         ID, "label", "p"), nets
 
 
-def _fit_fold_models(train, spec, fold_models, prior, init=None):
+def _fit_fold_models(train, spec, fold_models, prior, k, init=None):
     """Rows may appear once per seed; each model trains on rows whose fold differs
     from its own within the same seed block."""
-    k_by_model = fold_models
-    arr = F.array(*[F.when((F.floor(F.col("fold") / 5) == F.floor(F.lit(f) / 5)) & (F.col("fold") != f), F.lit(m))
-                    for m, f in k_by_model.items()])
+    arr = F.array(*[F.when((F.floor(F.col("fold") / k) == f // k) & (F.col("fold") != f), F.lit(m))
+                    for m, f in fold_models.items()])
     data = train.withColumn("models", F.filter(arr, lambda v: v.isNotNull()))
     grouped = data.groupBy(ID).agg(F.first("x").alias("x"), F.first("y").alias("y"),
                                    F.flatten(F.collect_list("models")).alias("models"))
@@ -116,10 +117,17 @@ def _fit_fold_models(train, spec, fold_models, prior, init=None):
 def cross_val_predict(spark: SparkSession, base: str) -> DataFrame:
     """Out-of-fold and test predictions of a per-label logistic model, 5 group-aware folds, seeds 0 and 1.
 
-    The prediction table is written partitioned by kind and read back.
+    Models learn from treated samples.  A control has no mechanism, so its
+    out-of-fold predictions are 0.  The prediction table is written partitioned
+    by kind and read back.
     """
-    inputs = ModelInputs(spark, base)
-    preds, _ = _cv(inputs, (0, 1), 5, LINEAR)
+    inputs, seeds = ModelInputs(spark, base), (0, 1)
+    preds, _ = _cv(inputs, seeds, 5, LINEAR)
+    controls = distinct_samples(read_table(spark, base, TRAIN_FEATURES).filter(is_control()).select(ID))
+    for seed in seeds:
+        preds = preds.unionByName(inputs.folds(seed).join(controls, ID).select(
+            F.lit("oof").alias("kind"), F.lit(seed).alias("seed"), "fold", ID,
+            F.explode(F.array(*map(F.lit, inputs.label_names))).alias("label"), F.lit(0.0).alias("p")))
     path = work_dir(spark, "predictions", "cross_val_predict")
     preds.write.mode("overwrite").partitionBy("kind").parquet(path)
     return spark.read.parquet(path).select("kind", "seed", "fold", ID, "label", "p")
@@ -168,13 +176,13 @@ def boosted_trees(spark: SparkSession, base: str, params: B.BoostParams | None =
                   valid_share: float = 0.2) -> DataFrame:
     """Log-loss boosting of depth-one trees per scored label on treated training rows.
 
-    Defaults: learning rate 0.01, at least 969 rows per leaf, 80% of rows and half of
-    the features sampled per round.  Each label stops early on an inner validation
+    Defaults: learning rate 0.01, at least 5% of the training rows per leaf, 80% of rows
+    and half of the features sampled per round.  Each label stops early on an inner validation
     split made of a fifth of the drugs (whole drugs, so no compound sits on both sides);
     test predictions of control samples are 0.
     """
-    params = params or B.BoostParams()
     inputs = ModelInputs(spark, base)
+    params = params or B.BoostParams(min_leaf=math.ceil(0.05 * inputs.train.count()))
     drugs = read_table(spark, base, DRUGS).select(ID, GROUP)
     group = F.coalesce(F.col(GROUP), F.col(ID))
     rows = (inputs.train.join(drugs, ID, "left")
@@ -263,21 +271,31 @@ def _oof_loss(preds: DataFrame, labels: DataFrame) -> float:
     return float(X.mean_log_loss(oof, labels, ["seed"], 1e-15).agg(F.avg("loss")).first()[0])
 
 
-def parameter_search(spark: SparkSession, base: str, n_trials: int = 4, seed: int = 0) -> DataFrame:
+def finished_trials(spark: SparkSession, path: str) -> set[int]:
+    """Numbers of the completed trials in a trial table; none if it does not exist yet."""
+    try:
+        trials = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+    return {r["number"] for r in trials.filter(F.col("state") == "COMPLETE").select("number").collect()}
+
+
+def parameter_search(spark: SparkSession, base: str, n_trials: int = 4, seed: int = 0,
+                     run_dir: str | None = None) -> DataFrame:
     """Resumable random search over L2 strength (log-uniform) and learning rate of the linear
     model, minimising out-of-fold mean log loss.
 
     The best completed learning rate of the earlier studies is the first trial.
-    Every finished trial is appended to a trial table; a rerun skips trials
-    whose number is already complete.
+    Every finished trial is appended to a trial table in ``run_dir``; a rerun with
+    the same folder skips trials whose number is already complete.  Without
+    ``run_dir`` the table lies below the checkpoint folder, apart for each ``base``.
     """
-    path = work_dir(spark, "trials", "linear_search")
+    path = f"{run_dir}/trials" if run_dir else work_dir(spark, "trials", hashlib.sha256(base.encode()).hexdigest()[:16])
     earlier = read_table(spark, base, TRIALS).filter(F.col("state") == "COMPLETE") \
         .filter(F.col("value").isNotNull() & ~F.isnan("value")).orderBy("value", "number").select("params_learning_rate").first()
-    try:
-        done = {r["number"] for r in spark.read.parquet(path).filter(F.col("state") == "COMPLETE").select("number").collect()}
-    except Exception:
-        done = set()
+    done = finished_trials(spark, path)
     inputs = ModelInputs(spark, base)
     rng = np.random.default_rng(seed)
     plan = []
@@ -312,7 +330,7 @@ def ablation_study(spark: SparkSession, base: str) -> DataFrame:
         if steps:
             df, names = train_blocks(spark, base)
             test = distinct_samples(with_blocks(read_table(spark, base, TEST_FEATURES)))
-            both = union_splits(df.filter(F.col("cp_type") == "trt_cp"), test)
+            both = union_splits(df.filter(~is_control()), test)
             out, new_names = apply_recipe(both, names, steps)
             x = out.select(ID, "split", F.concat("g", "c").alias("x"))
             matrix = M.FeatureMatrix(new_names["g"] + new_names["c"]).fit(x.filter(F.col("split") == "train"))

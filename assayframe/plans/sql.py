@@ -348,3 +348,34 @@ nn AS (SELECT q, t FROM (SELECT q, t, row_number() OVER (PARTITION BY q ORDER BY
 {_SCORED_LONG}
 SELECT nn.q AS sig_id, long.label, (sum(long.y) + 1) / (20 + 2) AS p
 FROM nn JOIN long ON long.sig_id = nn.t GROUP BY ALL"""
+
+
+#: The distance by counting both tables' shares at every value, for columns g_0 and c_0.
+DRIFT_OF_TWO_COLUMNS = """
+WITH cells AS (
+  SELECT DISTINCT sig_id, 'train' AS split, unnest(['g_0', 'c_0']) AS feature, unnest([g_0, c_0]) AS value FROM train_features
+  UNION ALL
+  SELECT DISTINCT sig_id, 'test', unnest(['g_0', 'c_0']), unnest([g_0, c_0]) FROM test_features
+), present AS (SELECT * FROM cells WHERE value IS NOT NULL AND NOT isnan(value)),
+shares AS (
+  SELECT a.feature, a.value,
+         count(*) FILTER (b.split = 'train' AND b.value <= a.value) / count(*) FILTER (b.split = 'train') AS train,
+         count(*) FILTER (b.split = 'test' AND b.value <= a.value) / count(*) FILTER (b.split = 'test') AS test
+  FROM (SELECT DISTINCT feature, value FROM present) a JOIN present b USING (feature) GROUP BY a.feature, a.value)
+SELECT feature, max(abs(train - test)) AS distance FROM shares GROUP BY feature ORDER BY feature
+"""
+
+#: The response by DuckDB's median, for column g_1.
+RESPONSE_OF_ONE_COLUMN = """
+WITH samples AS (
+  SELECT DISTINCT sig_id, cp_type, cp_dose, cp_time, CASE WHEN NOT isnan(g_1) THEN g_1 END AS value FROM train_features
+  UNION ALL
+  SELECT DISTINCT sig_id, cp_type, cp_dose, cp_time, CASE WHEN NOT isnan(g_1) THEN g_1 END FROM test_features
+), whole AS (SELECT * FROM samples WHERE cp_dose IN ('D1', 'D2') AND cp_time IN (24, 48, 72)),
+baselines AS (SELECT cp_dose, cp_time, median(value) AS baseline FROM whole WHERE cp_type = 'ctl_vehicle' GROUP BY ALL),
+compounds AS (
+  SELECT drug_id, cp_dose, cp_time, count(value) AS n_samples, median(value) AS middle
+  FROM whole JOIN train_drug USING (sig_id) WHERE cp_type <> 'ctl_vehicle' GROUP BY ALL)
+SELECT drug_id, cp_dose, cp_time, n_samples, baseline, round(middle - baseline, 6) AS response
+FROM compounds LEFT JOIN baselines USING (cp_dose, cp_time) ORDER BY drug_id, cp_dose, cp_time
+"""
