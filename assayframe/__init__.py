@@ -6,5 +6,5 @@ Subpackages:
 * ``functions``: Column expressions (block columns, statistics, hashing).
 * ``operators``: DataFrame operators and fitted feature stages.
 * ``plans``: end-to-end jobs over a folder of tables.
-* ``streaming``: reserved for incremental jobs.
+* ``llm``: data for language models; optional, nothing else imports it.
 """
