@@ -13,6 +13,7 @@ import zlib
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from assayframe.llm import embedding_dedup, langid, licenses, minhash, mixing, ngram_lm, packing, topk, warc
 from assayframe.session import work_dir
@@ -21,7 +22,7 @@ from assayframe.sources.tables import read_table
 DOCUMENTS = "documents"
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def ids_crc32(ids: pd.Series) -> pd.Series:
     """Checksum of token ids written as little-endian 32-bit numbers."""
     return pd.Series([zlib.crc32(i.astype("<u4").tobytes()) for i in ids], dtype="int64")
