@@ -51,7 +51,7 @@ def word_bigrams(line: Column) -> Column:
 def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, threshold: float = 0.8) -> DataFrame:
     """``docs`` with the matches found in ``text``; columns of the new names are replaced.
 
-    ``license`` and ``dice`` are the best match, ``licenses`` all notices found,
+    ``license`` and ``dice`` are the best match, ``licenses`` the best notice of each matching line,
     ``license_lines`` the number of matching lines.
     """
     least, most = threshold / (2 - threshold), (2 - threshold) / threshold
@@ -64,7 +64,7 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, thresho
         scored = F.transform(candidates, lambda t: F.struct(
             (-2.0 * F.size(F.array_intersect(grams, t["grams"])) / (F.size(grams) + F.size(t["grams"]))).alias("less"),
             t["name"].alias("name")))
-        return F.filter(scored, lambda m: m["less"] <= -threshold)
+        return F.slice(F.array_sort(F.filter(scored, lambda m: m["less"] <= -threshold)), 1, 1)
 
     by_line = F.filter(F.transform(F.transform(F.split(normalised(F.coalesce("text", F.lit(""))), "\n"), word_bigrams),
                                    matches), lambda found: F.size(found) > 0)

@@ -65,6 +65,7 @@ def test_license_notices(spark):
     found = scan_licenses(documents(spark, rows + [(100 + n, t) for n, t in enumerate(more)])).collect()
     assert [r["license"] for r in found[:len(NOTICES)]] == list(NOTICES)
     assert all(r["dice"] == 1 and r["license_lines"] == 1 for r in found[:len(NOTICES)])
+    assert [r["licenses"] for r in found[:len(NOTICES)]] == [[name] for name in NOTICES]
     assert [r["license"] for r in found[len(NOTICES):]] == [None] * 3 + ["MIT"] + [None] * 2 + ["MIT"]
     assert scan_licenses(documents(spark, [])).count() == 0
 
