@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from assayframe.llm.langid import UNKNOWN, in_fold, learn_prototypes, predict_language
-from assayframe.llm.licenses import NOTICES, scan_licenses
+from assayframe.llm.licenses import NOTICES, TEXTS, scan_licenses
 from assayframe.llm.mixing import mix_sources, mixed_documents
 from tests.llm.tables import documents
 
@@ -70,6 +70,20 @@ def test_license_notices(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
 
 
+def test_licenses_within_running_text(spark):
+    # made up for the test: notices inside paragraphs, across line ends and side by side
+    rows = [("Copyright 2019 The Authors. Licensed under the Apache License, Version 2.0. All rights reserved.", ["Apache-2.0"]),
+            ("The tool is small. It is released under the MIT License. Have fun with it.", ["MIT"]),
+            ("This work is licensed under the GNU General Public\nLicense, version 3.", ["GPL-3.0"]),
+            ("This work is hereby fully licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+            (f"{NOTICES['GPL-2.0']} {NOTICES['GPL-3.0']}", ["GPL-2.0", "GPL-3.0"]),
+            ("The general public may use the software under the following conditions.", [])]
+    rows += [("Some words.\n# " + text.replace("\n", "\n# ") + "\nMore words.", [name]) for name, text in TEXTS]
+    found = scan_licenses(documents(spark, [(n, text) for n, (text, _) in enumerate(rows)])).orderBy("doc_id").collect()
+    assert [r["licenses"] for r in found] == [names for _, names in rows]
+    assert [r["license_lines"] for r in found] == [len(names) for _, names in rows]
+
+
 def test_pipeline_stages(spark, tmp_path):
     rows = [(n, t, "en", f"s{n % 3}") for n, t in enumerate(sentences(ENGLISH, 40))]
     rows += [(100, rows[0][1], "en", "s0"), (101, None, None, None), (102, "!!! 11", "en", "s1"), (103, "", "en", "s1")]
