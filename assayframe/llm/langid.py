@@ -17,6 +17,8 @@ rows are predicted each; other columns are ignored.
 
 from __future__ import annotations
 
+import functools
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,26 +30,31 @@ UNKNOWN = "und"
 DIMENSIONS = 1024
 #: Letters are folded into this many symbols; symbol 0 is the gap between words.
 SYMBOLS = 512
-_PLANE = 0x10000
 
 
 def letter_vectors(dimensions: int = DIMENSIONS, seed: int = 5) -> np.ndarray:
     return np.random.default_rng(seed).choice(np.array([-1, 1], np.int8), (SYMBOLS, dimensions))
 
 
+@functools.cache
+def letter_symbols() -> np.ndarray:
+    """The symbol of every code point; 0 for all but letters."""
+    known = np.array([chr(c).isalpha() for c in range(sys.maxunicode + 1)])
+    return np.where(known, np.arange(len(known)) % (SYMBOLS - 1) + 1, 0)
+
+
 class TrigramBundles:
     """Bundles texts into hyperdimensional profiles."""
 
     def __init__(self, dimensions: int, seed: int) -> None:
         letters = letter_vectors(dimensions, seed)
         self.places = np.roll(letters, 2, 1), np.roll(letters, 1, 1), letters
-        known = np.array([chr(c).isalpha() for c in range(_PLANE)])
-        self.symbols = np.where(known, np.arange(_PLANE) % (SYMBOLS - 1) + 1, 0)
+        self.symbols = letter_symbols()
 
     def counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Distinct trigrams of the lower-cased letters, words set apart by one gap, and their counts."""
         codes = np.frombuffer(f" {text} ".lower().encode("utf-32-le", "replace"), np.uint32)
-        codes = self.symbols[np.minimum(codes, _PLANE - 1)]
+        codes = self.symbols[codes]
         codes = codes[1:][(codes[1:] > 0) | (codes[:-1] > 0)]
         if len(codes) < 2:
             return np.empty(0, np.int64), np.empty(0, np.int64)

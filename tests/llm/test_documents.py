@@ -29,6 +29,9 @@ def test_languages_of_held_out_texts(spark):
     assert found and all(r["lang_pred"] == r["lang"] and 0 < r["score"] <= 1 for r in found)
     odd = documents(spark, [(1, None), (2, ""), (3, "123 $%"), (4, "the " * 100_000), (4, "the " * 100_000)])
     assert [r["lang_pred"] for r in predict_language(odd, prototypes).collect()] == [UNKNOWN] * 3 + ["en"] * 2
+    adlam = documents(spark, [(1, "\U0001E900\U0001E901\U0001E902 \U0001E903\U0001E904", "ff")])
+    assert predict_language(adlam, learn_prototypes(adlam)).first()["lang_pred"] == "ff"
+    assert predict_language(adlam, prototypes).first()["lang_pred"] != UNKNOWN
     assert {r["lang_pred"] for r in predict_language(docs, learn_prototypes(odd)).collect()} == {UNKNOWN}
     assert predict_language(documents(spark, []), prototypes).count() == 0
 
