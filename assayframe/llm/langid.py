@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import functools
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -133,6 +133,38 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Data
         *[c for c in docs.columns if c not in ("lang_pred", "score")], "_language.*")
 
 
+def _letters(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, r"[^\p{L}]+", " "))
+
+
+def learn_floors(docs: DataFrame, prototypes: dict[str, np.ndarray], lengths: Sequence[int] = (32, 64, 128, 256),
+                 share: float = 0.25) -> dict[tuple[str, int], float]:
+    """The least score of a text in a language, by language and length in letters and gaps.
+
+    Short texts score lower than long ones, so the texts labelled with a language
+    are cut to each length, and the floor is ``share`` of their median score.
+    """
+    start = docs.filter(F.col("lang").isin(list(prototypes))).select(
+        "lang", _letters(F.substring("text", 1, 4 * max(lengths))).alias("text"))
+    cuts = (start.select("lang", "text", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("length"))
+            .filter(F.length("text") >= F.col("length"))
+            .select("lang", "length", F.expr("substring(text, 1, length)").alias("text")))
+    scored = cuts.select("lang", "length", language_of(cuts["text"], prototypes)["score"].alias("score"))
+    return {(r["lang"], r["length"]): share * r["score"] for r in
+            scored.groupBy("lang", "length").agg(F.percentile_approx("score", 0.5).alias("score")).collect()}
+
+
+def in_known_language(text: Column, language: Column, floors: dict[tuple[str, int], float]) -> Column:
+    """Whether ``language``, found by :func:`language_of`, is a language and its score reaches the floor.
+
+    Texts shorter than all lengths with a floor say too little to be rejected.
+    """
+    length, below = F.length(_letters(text)), F.lit(False)
+    for (lang, least), floor in floors.items():
+        below |= (language["lang_pred"] == lang) & (language["score"] < floor) & (length >= least)
+    return (language["lang_pred"] != UNKNOWN) & ~below
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether the checksum of the id, written as text, falls into one of ``folds`` folds."""
     return F.crc32(doc_id.cast("string")) % folds == fold

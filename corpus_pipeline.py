@@ -14,6 +14,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assayframe.llm import langid, minhash, mixing, packing
 from assayframe.session import work_dir
@@ -21,9 +22,11 @@ from assayframe.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text is in a language of the corpus; those without letters go."""
-    language = langid.language_of(docs["text"], langid.learn_prototypes(docs))
-    return docs.filter(language["lang_pred"] != langid.UNKNOWN)
+    """Documents whose text is in a language of the corpus; foreign texts and those without letters go."""
+    prototypes = langid.learn_prototypes(docs)
+    floors = langid.learn_floors(docs, prototypes)
+    found = docs.select(F.struct("*").alias("doc"), langid.language_of(docs["text"], prototypes).alias("language"))
+    return found.filter(langid.in_known_language(F.col("doc.text"), F.col("language"), floors)).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

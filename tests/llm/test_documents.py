@@ -104,6 +104,20 @@ def test_pipeline_stages(spark, tmp_path):
     assert {r["doc_id"] for r in pieces.collect()} == left[2]
 
 
+def test_pipeline_drops_foreign_texts(spark):
+    rows = [(n, t, lang) for n, (t, lang) in enumerate(
+        [(t, "en") for t in sentences(ENGLISH, 60)] + [(t, "de") for t in sentences(GERMAN, 60)])]
+    rng = random.Random(3)
+    foreign = ["Wczoraj wieczorem poszliśmy z przyjaciółmi nad rzekę, żeby popływać i porozmawiać o planach na lato.",
+               "Вчера вечером мы пошли с друзьями к реке, чтобы поплавать и поговорить о планах на лето.",
+               " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(20))]
+    short = ["the river", "Wasser", "They went to the old town.", "Das Wetter war schön."]
+    docs = documents(spark, rows + [(1000 + n, t) for n, t in enumerate(short)] + [(2000 + n, t) for n, t in enumerate(foreign)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [*range(120), *range(1000, 1004)]
+
+
 def test_pipeline_of_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
