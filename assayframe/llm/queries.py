@@ -9,13 +9,15 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from assayframe.llm import embedding_dedup, langid, licenses, minhash, mixing, ngram_lm, packing, topk, warc
+from assayframe.llm import (embedding_dedup, langid, lexical_search, licenses, minhash, mixing, ngram_lm, packing,
+                            secret_scan, topk, warc)
 from assayframe.session import work_dir
 from assayframe.sources.tables import read_table
 
@@ -90,3 +92,25 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     index = warc.write_bundles(pages, work_dir(spark, "warc", uuid.uuid4().hex))
     return warc.read_bundles(index).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest",
                                            "record_type", "refers_to")
+
+
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+
+def _written(secrets: Column) -> Column:
+    return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of the secrets in every document, with counts and a digest of those of the common kinds."""
+    common = [rule.kind for rule in secret_scan.COMMON]
+    return (secret_scan.scan_secrets(read_table(spark, folder, DOCUMENTS).select("doc_id", "text"))
+            .select("doc_id", *[F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in common],
+                    F.sha2(_written(_of_kinds(*common)).cast("binary"), 256).alias("base_sha256"),
+                    _written(F.col("secrets")).alias("spans")))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match every benchmark item best."""
+    return lexical_search.search(read_table(spark, folder, DOCUMENTS), read_table(spark, folder, "benchmark"))
