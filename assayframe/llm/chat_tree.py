@@ -16,7 +16,8 @@ character, one more than they had, which reading takes away.  Only assistant tex
 are under the loss mask.
 
 Defined cases: turns are ordered by number, NULL first, then role and text; a NULL
-text or role is empty; repeated rows are turns of their own; an empty table gives
+text or role is empty; turns with NULL ``conv_id`` belong to no conversation and
+are left out; repeated rows are turns of their own; an empty table gives
 empty results; other columns are ignored.
 """
 
@@ -95,7 +96,7 @@ def _tokenised(turns: DataFrame, definition: str) -> DataFrame:
                 step += 1
             yield pd.DataFrame(rows, columns=["conv_id", "step", "node", "ids", "loss_from", "loss_to"])
 
-    filled = turns.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
+    filled = turns.filter(F.col("conv_id").isNotNull()).select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
     return _in_order(filled, "turn", "role", "text").mapInPandas(
         run, "conv_id long, step int, node binary, ids array<int>, loss_from int, loss_to int")
 

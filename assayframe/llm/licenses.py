@@ -22,6 +22,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -168,12 +169,10 @@ def best_run(marks: Column, start: Column, template: Column) -> Column:
 
 
 def best_passages(found: Column) -> Column:
-    """The best of overlapping passages, from passages in order of their ends."""
+    """Passages from the best downward, without those that overlap a better one."""
     def add(kept: Column, passage: Column) -> Column:
-        last = F.get(kept, F.size(kept) - 1)
-        better = F.struct(passage["less"], passage["name"]) < F.struct(last["less"], last["name"])
-        return (F.when((F.size(kept) == 0) | (last["end"] < passage["start"]), F.concat(kept, F.array(passage)))
-                .when(better, F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(passage))).otherwise(kept))
+        free = F.forall(kept, lambda k: (k["end"] < passage["start"]) | (passage["end"] < k["start"]))
+        return F.when(free, F.concat(kept, F.array(passage))).otherwise(kept)
 
     return F.aggregate(found, F.slice(found, 1, 0), add)
 
@@ -205,7 +204,7 @@ def scan_licenses(docs: DataFrame, notices: Iterable[tuple[str, str]] = (*NOTICE
         starts = let(places, lambda at: F.filter(at, lambda start, n: F.get(at, n + template["needed"] - 1)
                                                  < start + template["longest"]))
         scored = F.transform(starts, lambda start: let(best_run(marks, start, template), lambda best: F.struct(
-            best["end"].alias("end"), best["less"].alias("less"), template["name"].alias("name"), start.alias("start"))))
+            best["less"].alias("less"), template["name"].alias("name"), start.alias("start"), best["end"].alias("end"))))
         return F.filter(scored, lambda p: p["less"] <= -threshold)
 
     text = F.lower("text")
@@ -213,10 +212,11 @@ def scan_licenses(docs: DataFrame, notices: Iterable[tuple[str, str]] = (*NOTICE
         F.filter(marks, lambda m: F.size(m["of"]) > 0), lambda shared: let(
             F.array_sort(F.flatten(F.transform(F.array(*templates), lambda t: passages(marks, shared, t)))),
             best_passages)))
-    none = F.array().cast("array<struct<end:int,less:double,name:string,start:int>>")
-    best = F.array_min(F.transform("_passages", lambda p: F.struct(p["less"].alias("less"), p["name"].alias("name"))))
-    return (docs.withColumn("_passages", F.when(text.rlike(any_pair(telling)), found).otherwise(none))
+    none = F.array().cast("array<struct<less:double,name:string,start:int,end:int>>")
+    held = next(name for name in map("_passages{}".format, count()) if name not in docs.columns)
+    best = F.array_min(F.transform(held, lambda p: F.struct(p["less"].alias("less"), p["name"].alias("name"))))
+    return (docs.withColumn(held, F.when(text.rlike(any_pair(telling)), found).otherwise(none))
             .withColumns({"license": best["name"], "dice": -best["less"],
-                          "licenses": F.array_sort(F.array_distinct(F.transform("_passages", lambda p: p["name"]))),
-                          "license_lines": F.size("_passages").cast("long")})
-            .drop("_passages"))
+                          "licenses": F.array_sort(F.array_distinct(F.transform(held, lambda p: p["name"]))),
+                          "license_lines": F.size(held).cast("long")})
+            .drop(held))

@@ -12,7 +12,8 @@ size that return joining links instead of all pairs.
 
 Defined cases: a text with fewer words than a shingle has its whole word sequence
 as its only shingle; a NULL text or one without words has none and links with
-nothing; rows that share an id are one document; an empty table gives an empty
+nothing; rows that share an id are one document; rows with NULL ids are kept
+unless a document with an id has the same set; an empty table gives an empty
 result; other columns are ignored.
 """
 
@@ -189,7 +190,7 @@ def near_duplicates(docs: DataFrame, width: int = 2, percent: int = 80, permutat
     return (sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
             .join(of_set, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("component_id") == F.col("doc_id")))
+            .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id"))))
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:

@@ -6,10 +6,11 @@ the source's target.  Documents leave in order of finish time until the total
 budget is spent, so all sources advance in step with their targets, whatever
 their sizes.
 
-Defined cases: NULL text has size 0 and is never taken; a NULL source is a
-source of its own, last in order; equal finish times leave in order of shuffle
-hash; repeated rows queue one by one; an empty table gives an empty mix; other
-columns are ignored.
+Defined cases: NULL text has size 0 and is never taken; a source without words
+has target 0; a NULL source is a source of its own, last in order; equal finish
+times leave in order of shuffle hash; repeated rows, and rows with the same or a
+NULL id, queue one by one; an empty table gives an empty mix; other columns are
+ignored.
 """
 
 from __future__ import annotations
@@ -63,8 +64,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     writes the copies.  Both running sums are range partitioned, so a source
     with most of the rows spans many tasks.
     """
-    sized = (docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-             .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
+    sized = docs.select(F.monotonically_increasing_id().alias("_row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    return _mixed(sized.checkpoint(), weights, share, max_repeats, seed).drop("_row")
+
+
+def _mixed(sized: DataFrame, weights: Sequence[float], share: float, max_repeats: int, seed: int) -> DataFrame:
     targets = source_targets(sized, weights, share, max_repeats).withColumnRenamed("source", "_source")
     budget = float(share) * (sized.agg(F.sum("size")).first()[0] or 0)
     passes = F.when(F.col("target") > F.col("source_size"), max_repeats).otherwise(1)
@@ -72,15 +76,21 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
              .withColumn("_pass", F.explode(F.sequence(F.lit(1), passes)))
              .withColumn("_shuffle", F.xxhash64("doc_id", "_pass", F.lit(seed))))
     queue = running_sum_within(queue, ["queue"], ["_pass", "_shuffle", "_row"], "size", "_sent")
-    queue = queue.withColumn("_finish", (F.col("_sent") + F.col("size")) / F.col("target")).drop("_sent")
+    queue = queue.withColumn("_finish", F.try_divide(F.col("_sent") + F.col("size"), "target")).drop("_sent")
     queue = running_sum_within(queue, [], ["_finish", "_shuffle", "_row", "_pass"], "size", "_spent")
     taken = (F.col("size") > 0) & (F.col("_spent") + F.col("size") <= F.lit(budget))
     return (queue.groupBy("_row", "doc_id", "source", "size", "source_size", "target")
-            .agg(F.count_if(taken).alias("copies")).drop("_row"))
+            .agg(F.count_if(taken).alias("copies")))
 
 
-def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The documents of the mix, each as often as it is taken, with their columns."""
-    copies = (mix_sources(docs.select("doc_id", "source", "text"), **settings).filter("copies > 0")
-              .select(F.col("doc_id").alias("_taken_id"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))))
-    return docs.join(copies, docs["doc_id"] == F.col("_taken_id")).select(*[docs[c] for c in docs.columns])
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
+                    max_repeats: int = 2, seed: int = 17) -> DataFrame:
+    """The documents of the mix, each as often as it is taken, with their columns.
+
+    The documents are written once with a number for each row, by which they meet their copies again.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_document")).checkpoint()
+    sized = rows.select("_row", "_document.doc_id", "_document.source", word_count(F.col("_document.text")).alias("size"))
+    copies = (_mixed(sized, weights, share, max_repeats, seed).filter("copies > 0")
+              .select("_row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))))
+    return rows.join(copies, "_row").select("_document.*")

@@ -14,7 +14,8 @@ keys and no vocabulary is ever sent to every task.
 Defined cases: every text ends with an end mark, which is a token and also the
 context of first words, so a NULL or empty text is one token; words unseen in
 training share the unknown word's probability; without training documents all
-words are unknown; repeated rows count and are scored each; an empty table gives
+words are unknown; repeated rows count and are scored each; rows for which
+``training`` is NULL, such as those with NULL ids, are scored but teach nothing; an empty table gives
 an empty result; other columns are ignored.
 """
 
@@ -159,9 +160,10 @@ def score_documents(docs: DataFrame, training: Column, tuning: Column) -> DataFr
     those of them that choose the mixture weights.  Returns ``(doc_id, n_tokens,
     n_known, train_tokens, base_score, score)``.
     """
+    training = F.coalesce(training, F.lit(False))
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks, shards = chars // BLOCK_CHARS + 1, chars // SHARD_CHARS + 1
-    tunes = (training & tuning).cast("int")
+    tunes = F.coalesce(training & tuning, F.lit(False)).cast("int")
     dealt = docs.select("doc_id", "text", training.alias("training"),
                         (F.pmod(F.xxhash64("doc_id"), F.lit(blocks)) * 2 + tunes).alias("block"))
     path = work_dir(docs.sparkSession, "counts", uuid.uuid4().hex)

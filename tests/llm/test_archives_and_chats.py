@@ -40,7 +40,7 @@ def test_trees_hold_shared_turns_once_and_every_conversation_whole(spark):
     talks = {1: "abcd", 2: "abx", 3: "abxy", 4: "abc", 5: "q", 6: "abzz", 7: "abcd", 8: "abce"}  # a letter is a made-up turn
     rows = [(c, n, "assistant" if n % 2 else "user", t, "k") for c, turns in talks.items() for n, t in enumerate(turns)]
     rows += [(9, None, None, None, "k"), (9, 1, "assistant", "</s> é [/INST]", "k"), (9, 1, "assistant", "</s> é [/INST]", "k")]
-    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, node string")
+    table = spark.createDataFrame([*rows, (None, 0, "user", "of no conversation", "k")], "conv_id long, turn long, role string, text string, node string")
     tree = chat_tree.merge_conversations(table, tokenizer("byte_bpe_50k.json"))
     nodes = {bytes(r["node"]): r for r in tree.nodes.collect()}
     assert len(nodes) == len({t[:n + 1] for t in talks.values() for n in range(len(t))}) + 3
@@ -58,6 +58,7 @@ def test_trees_hold_shared_turns_once_and_every_conversation_whole(spark):
     assert sorted((r["conv_id"], r["role"], r["text"]) for r in read.collect()) == sorted(
         (c, role or "", text or "") for c, _, role, text, _ in rows)
     digests = {r["conv_id"]: r for r in chat_tree.conversation_digests(read).collect()}
+    assert digests.keys() == {*range(1, 10)}
     assert digests[9]["n_turns"] == 3 and digests[9]["loss_chars"] == 2 * len("</s> é [/INST]")
     assert digests[1]["turns_sha256"] == digests[7]["turns_sha256"]
     assert chat_tree.conversation_digests(chat_tree.read_conversations(

@@ -121,3 +121,27 @@ def test_pipeline_drops_foreign_texts(spark):
 def test_pipeline_of_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_mix_with_sources_without_words_and_shared_ids(spark):
+    rows = [(n, "w " * 5, None, "a") for n in range(20)] + [(50 + n, t, None, "empty") for n, t in enumerate(["", None, " "])]
+    rows += [(7, f"twin {n}", None, "b") for n in range(3)] + [(None, f"nameless {n}", None, "b") for n in range(3)]
+    docs = documents(spark, rows)
+    found = mix_sources(docs).collect()
+    assert len(found) == len(rows)
+    assert {(r["target"], r["copies"]) for r in found if r["source"] == "empty"} == {(0.0, 0)}
+    assert sum(r["copies"] * r["size"] for r in found) > 1.4 * sum(r["size"] for r in found)
+    texts = [r["text"] for r in mixed_documents(docs).collect()]
+    assert len(texts) == sum(r["copies"] for r in found)
+    for text in [f"twin {n}" for n in range(3)] + [f"nameless {n}" for n in range(3)]:
+        assert texts.count(text) == 2  # source b is small and taken twice
+    assert mix_sources(documents(spark, [(1, "", None, "a")])).first()["copies"] == 0
+
+
+def test_passages_next_to_a_better_one_are_kept(spark):
+    # made up for the test: the second notice overlaps the first and the third, which do not overlap
+    notices = [("C", "one two three four five six"), ("B", "five six seven eight nine ten"), ("A", "nine ten eleven twelve")]
+    docs = documents(spark, [(1, "one two three four five six seven eight nine ten eleven twelve")]).withColumnRenamed("_row", "_passages0")
+    found = scan_licenses(docs, notices)
+    assert found.columns[:len(docs.columns)] == docs.columns
+    assert found.first()["licenses"] == ["A", "C"] and found.first()["license_lines"] == 2

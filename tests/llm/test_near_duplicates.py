@@ -84,3 +84,9 @@ def test_vectors_equal_a_comparison_of_all_pairs(spark, monkeypatch, cell_rows,
     assert {r["id"]: (r["n_links"], r["component_id"], r["kept"]) for r in found} == {
         i: (counts[i], want[i], want[i] == i) for i in labels}
     assert embedding_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_documents_without_ids(spark):
+    docs = documents(spark, [(1, "a b c d e f"), (None, "a b c d e f"), (None, "x y z"), (None, None)])
+    found = {(r["doc_id"], r["n_shingles"]): (r["component_id"], r["kept"]) for r in minhash.near_duplicates(docs).collect()}
+    assert found == {(1, 5): (1, True), (None, 5): (1, False), (None, 2): (None, True), (None, 0): (None, True)}

@@ -64,3 +64,10 @@ def test_without_training_or_documents(spark):
     assert ngram_lm.score_documents(documents(spark, []), F.lit(True), F.lit(True)).count() == 0
     row = ngram_lm.score_documents(documents(spark, [(1, "a b")]), F.lit(False), F.lit(False)).first()
     assert (row["n_tokens"], row["n_known"], row["train_tokens"], row["base_score"]) == (3, 0, 0, 0)
+
+
+def test_rows_without_ids_are_scored(spark):
+    docs = documents(spark, [(n, "a b c") for n in range(20)] + [(None, "a b"), (None, None)])
+    found = ngram_lm.score_documents(docs, F.col("doc_id") % 7 != 2, F.col("doc_id") % 7 == 3).collect()
+    assert sorted(r["n_tokens"] for r in found if r["doc_id"] is None) == [1, 3] and len(found) == 22
+    assert {r["train_tokens"] for r in found} == {17 * 4}
