@@ -6,11 +6,13 @@ partitioning, and numbering uses the distributed ranks of
 :mod:`assayframe.functions.ranking`, so no step puts all rows, or all rows of
 one class, into one task.
 
-Stratification is re-aimed for a cluster: instead of the sequential iterative
-algorithm, rows are ordered by a stratum key (their rarest positive label,
-then their whole label combination) and dealt out to folds round-robin along
-that order.  Each stratum and each label combination is then spread evenly
-(within one) over the folds, and fold sizes differ by at most one.
+Samples with the same set of positive labels are alike to a stratified split.  So
+iterative stratification deals label sets, of which there are far fewer than
+samples: it decides how many samples of each set every fold gets, and the samples
+then take these places in hashed order.
+
+Group-aware folds order their units by a stratum key (the rarest positive label,
+then the whole label combination) and deal them out round-robin along that order.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,14 +104,70 @@ def _stratum_keys(labels: DataFrame, names: Sequence[str], positives: Sequence[i
     return labels.select(ID, rarest.alias("_rarest"), key.alias("_key"))
 
 
+def deal_label_sets(sets: Sequence[Sequence[int]], sizes: Sequence[int], k: int, seed: int = 0) -> np.ndarray:
+    """How many samples of each label set go to each of ``k`` folds, by iterative stratification.
+
+    Every fold gets an equal whole share of each set.  What is left over goes, sets
+    with rare labels first, to the fold that lacks most of the set's rarest label,
+    then of its next ones, then of samples.  Afterwards samples are moved between
+    folds while that brings a label, or the fold sizes, closer to their bounds: one
+    positive beyond an even share, and half a per cent of the samples.
+    """
+    sizes = np.asarray(sizes)
+    every = 1 + max((label for labels in sets for label in labels), default=-1)  # a label that all samples have
+    member = np.zeros((len(sets), every + 1), np.int64)
+    for number, labels in enumerate(sets):
+        member[number, [*labels, every]] = 1
+    totals = sizes @ member
+    slack = np.where(totals >= k, 1.0, np.inf)
+    slack[every] = 0.005 * sizes.sum()
+    low, high = (np.floor(totals / k) - slack)[:, None], (np.ceil(totals / k) + slack)[:, None]
+
+    shares = np.repeat(sizes[:, None] // k, k, axis=1)
+    lack = (totals / k)[:, None] - member.T @ shares
+    chance = np.random.default_rng(seed).random((len(sets), k))
+    own = [sorted(np.flatnonzero(row), key=lambda label: (totals[label], label)) for row in member]
+    for number in sorted(range(len(sets)), key=lambda n: (totals[own[n][0]], own[n])):
+        for _ in range(sizes[number] % k):
+            fold = max(range(k), key=lambda f: (*lack[own[number], f].round(6), chance[number, f]))
+            shares[number, fold] += 1
+            lack[own[number], fold] -= 1
+
+    held, even = member.T @ shares, (totals / k)[:, None]
+
+    def outside(counts: np.ndarray) -> np.ndarray:
+        return np.maximum(counts - high, 0) + np.maximum(low - counts, 0)
+
+    def unevenness(counts: np.ndarray) -> np.ndarray:
+        return 100 * outside(counts) + np.where(np.isinf(high), 0, (counts - even)**2)
+
+    while outside(held).any():
+        now = unevenness(held)
+        leaves, enters = member @ (now - unevenness(held - 1)), member @ (now - unevenness(held + 1))
+        gain = np.where(shares > 0, leaves, -np.inf)[:, :, None] + enters[:, None, :]
+        gain[:, range(k), range(k)] = 0
+        number, source, target = np.unravel_index(gain.argmax(), gain.shape)
+        if gain[number, source, target] <= 1e-9:
+            break
+        shares[number, [source, target]] += -1, 1
+        held[:, source] -= member[number]
+        held[:, target] += member[number]
+    return shares
+
+
 def multilabel_kfold(labels: DataFrame, k: int = 5, seed: int = 0,
                      label_names: Sequence[str] | None = None) -> DataFrame:
-    """Folds balanced on all labels at once (rarest-label stratification)."""
+    """Folds balanced on all labels at once by iterative stratification of label sets."""
     names = list(label_names or label_columns(labels))
-    sums = {r["label"]: r["positives"] for r in _label_sums(labels, names).collect()}
-    keyed = _stratum_keys(labels, names, [sums[n] for n in names]).withColumn(
-        "_u", hash_uniform(F.lit(seed), F.lit("mlkf"), F.col(ID)))
-    return _deal(keyed, [], ["_rarest", "_key", "_u", ID], k).select(ID, "fold")
+    positive = F.array_compact(F.array(*[F.when(q(name) == 1, F.lit(n)) for n, name in enumerate(names)]))
+    rows = labels.select(ID, F.array_join(positive.cast("array<string>"), ",").alias("_set"),
+                         hash_uniform(F.lit(seed), F.lit("mlkf"), F.col(ID)).alias("_u"))
+    found = rows.groupBy("_set").count().sort("_set").collect()  # one row per combination of labels
+    sets = [[int(n) for n in row["_set"].split(",") if n] for row in found]
+    ends = np.cumsum(deal_label_sets(sets, [row["count"] for row in found], k, seed), axis=1)
+    places = labels.sparkSession.createDataFrame([(row["_set"], e.tolist()) for row, e in zip(found, ends)], "_set string, _ends array<long>")
+    fold = F.size(F.filter("_ends", lambda end: end <= F.col("rank")))
+    return rank_within(rows, ["_set"], ["_u", ID]).join(places, "_set").select(ID, fold.cast("int").alias("fold"))
 
 
 def regular_groups(groups: DataFrame, sizes: Sequence[int] = REGULAR_GROUP_SIZES) -> DataFrame:

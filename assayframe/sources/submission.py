@@ -31,7 +31,12 @@ def wide_predictions(preds_long: DataFrame, template: DataFrame) -> DataFrame:
 
 def write_predictions(preds_long: DataFrame, template: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write :func:`wide_predictions` to ``path`` (CSV with a header by default)."""
-    writer = wide_predictions(preds_long, template).write.mode("overwrite")
+    write_wide(wide_predictions(preds_long, template), path, fmt)
+
+
+def write_wide(wide: DataFrame, path: str, fmt: str = "csv") -> None:
+    """Write rows in the template's layout as one file; the writing task passes them on one by one."""
+    writer = wide.coalesce(1).write.mode("overwrite")
     if fmt == "csv":
         writer = writer.option("header", True)
     writer.format(fmt).save(path)
