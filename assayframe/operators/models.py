@@ -26,6 +26,21 @@ def label_prevalence(y: DataFrame, n_labels: int) -> np.ndarray:
     return np.array([row[f"m{i}"] if row[f"m{i}"] is not None else 0.0 for i in range(n_labels)])
 
 
+def outside_prevalence(rows: DataFrame, n_labels: int, folds: Sequence[int]) -> np.ndarray:
+    """Mean of each label over the rows outside each of ``folds``: a row per fold; one half without rows.
+
+    ``rows`` has ``y`` (0 or 1 per label) and ``fold``; the driver gets one row per fold.
+    """
+    counts = rows.groupBy("fold").agg(F.count("*").alias("n"), F.array(*[
+        F.sum(F.get("y", F.lit(i))) for i in range(n_labels)]).alias("positives")).toPandas()
+    found = np.full((len(folds), n_labels), 0.5)
+    for number, fold in enumerate(folds):
+        seen = counts[counts["fold"] != fold]
+        if len(seen):
+            found[number] = np.stack(seen["positives"]).astype(float).sum(axis=0) / seen["n"].sum()
+    return found
+
+
 def prior_predictions(ids: DataFrame, names: Sequence[str], prior: Sequence[float]) -> DataFrame:
     """Every id with the same per-label value: ids times a label-sized literal list."""
     cells = F.array(*[F.struct(F.lit(n).alias("label"), F.lit(float(p)).alias("p")) for n, p in zip(names, prior)])
