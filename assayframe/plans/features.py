@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import functools
+import json
 import uuid
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayframe.functions.columns import ID
+from assayframe.functions.columns import ID, label_columns
 from assayframe.operators import features as FE
 from assayframe.operators.prepare import union_splits
+from assayframe.operators.recipe import FeatureRecipe
 from assayframe.session import work_dir
-from assayframe.sources.tables import (TEST_FEATURES, TRAIN_FEATURES, distinct_samples,
-                                       feature_names, read_table, with_blocks)
+from assayframe.sources.tables import (NONSCORED, TEST_FEATURES, TRAIN_FEATURES, distinct_samples,
+                                       feature_names, labels_array, read_table, with_blocks)
 
 
 def train_blocks(spark: SparkSession, base: str) -> tuple[DataFrame, dict]:
@@ -218,45 +221,28 @@ def mixup(spark: SparkSession, base: str, alpha: float = 0.2, seed: int = 0, bat
     return _mixed_long(mixed, fnames, lnames)
 
 
-DEFAULT_RECIPE = ("clip", "rank_gauss", "square_c", "row_moments", "variance_filter")
-
-
-def build_recipe(steps=DEFAULT_RECIPE) -> list:
-    """Named, switchable stages; each is fitted on training rows and applied to both splits."""
-    table = {"clip": lambda: FE.QuantileClipper(0.01, 0.99), "rank_gauss": lambda: FE.RankGauss(100),
-             "standard_scale": lambda: FE.StandardScaler(), "robust_scale": lambda: FE.RobustScaler(),
-             "variance_filter": lambda: FE.VarianceFilter(0.8), "pca": lambda: FE.PCAFeatures({"g": 70, "c": 10}),
-             "cluster": lambda: FE.ClusterFeatures({"g": 35, "c": 5})}
-    return [(s, table[s]() if s in table else None) for s in steps]
-
-
-def apply_recipe(df: DataFrame, names: dict, steps=DEFAULT_RECIPE, state_dir: str | None = None,
-                 spark: SparkSession | None = None):
-    """Fit each stage on training rows, apply it to all rows, save fitted state per stage."""
-    names = dict(names)
-    for i, (step, stage) in enumerate(build_recipe(steps)):
-        if step == "square_c":
-            df, names = FE.append_elementwise(df, names, "c", "squared")
-        elif step == "abs_c":
-            df, names = FE.append_elementwise(df, names, "c", "abs")
-        elif step == "row_moments":
-            stats = FE.row_moments(df.select(ID, "g", "c"), keep=(ID,))
-            packed = stats.groupBy(ID).pivot("block", ["g", "c", "gc"]).agg(
-                F.first(F.array("sum", "mean", "std", "skew", "kurt")))
-            df = df.join(packed.select(ID, F.concat("g", "c", "gc").alias("row_stats")), ID, "left")
-            names["row_stats"] = [f"{b}_{s}" for b in ("g", "c", "gc") for s in ("sum", "mean", "std", "skew", "kurt")]
-        else:
-            stage.fit(df.filter(F.col("split") == "train"), names)
-            df, names = stage.transform(df, names)
-            if state_dir and spark is not None and stage.state is not None:
-                stage.save(spark, f"{state_dir}/{i:02d}_{step}")
-    return df, names
-
-
-def feature_recipe(spark: SparkSession, base: str) -> DataFrame:
-    """Engineered features of both splits in long form, with fitted state saved per stage."""
+DEFAULT_RECIPE = ("clip", "rank_gauss", "square_c", "row_moments", "variance_filter", "auxiliary_labels")
+
+
+def apply_recipe(df: DataFrame, names: dict, steps=DEFAULT_RECIPE) -> tuple[DataFrame, dict]:
+    """Fit the steps on training rows and apply them to all rows; returns these with their feature names."""
+    return FeatureRecipe(steps=list(steps), names=json.dumps(names)).fit(df).apply(df)
+
+
+def feature_recipe(spark: SparkSession, base: str, steps=DEFAULT_RECIPE) -> DataFrame:
+    """Engineered features of both splits in long form: ``(sig_id, split, feature, value)``.
+
+    Auxiliary labels that occur are further targets of the training samples.  The
+    fitted pipeline is saved below the checkpoint folder, read back and applied.
+    """
     df, names = all_blocks(spark, base)
-    out, new_names = apply_recipe(df, names, DEFAULT_RECIPE, work_dir(spark, "recipe_state"), spark)
+    auxiliary = read_table(spark, base, NONSCORED)
+    names["aux"] = label_columns(auxiliary)
+    labels = labels_array(auxiliary, names["aux"], "aux").withColumn("aux", F.col("aux").cast("array<double>"))
+    df = df.join(labels, ID, "left").checkpoint()
+    path = work_dir(spark, "recipes", uuid.uuid4().hex)
+    Pipeline(stages=[FeatureRecipe(steps=list(steps), names=json.dumps(names))]).fit(df).save(path)
+    out, new_names = PipelineModel.load(path).stages[0].apply(df)
     blocks = [b for b in new_names if b in out.columns]
     return functools.reduce(DataFrame.unionByName,
                             [FE.explode_block(out, b, new_names[b], keep=(ID, "split")) for b in blocks])

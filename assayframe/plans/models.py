@@ -12,13 +12,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayframe.functions.columns import ID
+from assayframe.functions.columns import ID, feature_columns, label_columns
 from assayframe.operators import ensemble as E
 from assayframe.operators import metrics as X
 from assayframe.operators import models as M
 from assayframe.operators import nets as N
 from assayframe.operators.folds import group_multilabel_kfold
 from assayframe.operators.prepare import is_control
+from assayframe.operators.transfer import fit_transfer
 from assayframe.plans.features import train_blocks
 from assayframe.session import work_dir
 from assayframe.sources.tables import (DRUGS, NONSCORED, SCORED, TEST_FEATURES, TRAIN_FEATURES,
@@ -27,6 +28,7 @@ from assayframe.sources.tables import (DRUGS, NONSCORED, SCORED, TEST_FEATURES,
 
 LINEAR = dict(hidden=(), l2=1e-3, lr=1e-2, rounds=15, local_epochs=2, batch_size=64)
 NEURAL = dict(hidden=(128,), l2=1e-4, lr=2e-3, rounds=20, local_epochs=2, batch_size=64)
+TRANSFER = dict(NEURAL, rounds=10)
 
 
 class ModelInputs:
@@ -185,28 +187,27 @@ def neural_multilabel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def transfer_pretrain(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    """Pretrain on non-constant auxiliary labels per fold, then train the scored labels from the
-    pretrained hidden layer of the same fold; test predictions averaged over folds."""
-    aux = ModelInputs(spark, base, label_table=NONSCORED)
-    keep = [i for i, p in enumerate(aux.prior) if 0 < p < 1]
-    scored = ModelInputs(spark, base, smoothing=0.001)
-    folds = scored.folds(0, k)
-    fold_models = {f: f for f in range(k)}
-    keep_col = F.array(*[F.lit(i + 1) for i in keep])
-    aux_train = aux.train.withColumn("y", F.transform(keep_col, lambda i: F.element_at("y", i))).join(folds, ID)
-    spec1 = N.NetSpec(n_in=len(aux.feature_names), n_out=len(keep), seed=0, **NEURAL)
-    stage1 = M.fit_cv_nets(aux_train, spec1, fold_models, aux.prior[keep])
-    spec2 = scored.spec(seed=0, **NEURAL)
-    init = {}
-    for f, flat in stage1.params.items():
-        start = N.unflatten(spec2, N.init_params(spec2, scored.prior, seed=f))
-        first = N.unflatten(spec1, flat)
-        start[0], start[1] = first[0], first[1]
-        init[f] = np.concatenate([p.ravel() for p in start])
-    train = scored.train.join(folds, ID)
-    stage2 = M.fit_cv_nets(train, spec2, fold_models, scored.prior, init)
-    preds = M.oof_and_test(train, scored.test, stage2, fold_models, scored.label_names)
-    return preds.filter(F.col("kind") == "test").groupBy(ID, "label").agg(F.avg("p").alias("p"))
+    """``(sig_id, label, p)`` of the test samples, from networks that learned the auxiliary labels first.
+
+    Each fold has its own networks for both steps; test predictions are averaged
+    over folds.  Readings go in as they are, missing ones as 0, so nothing is
+    fitted on the held-out samples.
+    """
+    scored, auxiliary = read_table(spark, base, SCORED), read_table(spark, base, NONSCORED)
+    names, other = label_columns(scored), label_columns(auxiliary)
+
+    def readings(table: str) -> DataFrame:
+        samples = distinct_samples(with_blocks(read_table(spark, base, table)))
+        return samples.select(ID, "cp_type", F.transform(F.concat("g", "c"), lambda v: F.coalesce(v, F.lit(0.0))).alias("x"))
+
+    folds = group_multilabel_kfold(scored, read_table(spark, base, DRUGS), k, 0)
+    rows = (readings(TRAIN_FEATURES).filter(~is_control()).join(labels_array(scored, names), ID)
+            .join(labels_array(auxiliary, other, "aux"), ID).join(folds, ID).checkpoint())
+    tests = readings(TEST_FEATURES)
+    width = len(feature_columns(read_table(spark, base, TEST_FEATURES).columns))
+    trained = fit_transfer(rows, width, len(other), len(names), range(k), **TRANSFER)
+    preds = N.score_nets(tests.withColumn("model", F.array(*map(F.lit, trained.params))), trained, names)
+    return preds.groupBy(ID, "label").agg(F.avg("p").alias("p"))
 
 
 def knn_multilabel(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
