@@ -19,6 +19,7 @@ an empty table gives no pieces; other columns are ignored.
 from __future__ import annotations
 
 import heapq
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -30,10 +31,13 @@ from pyspark.sql import DataFrame
 from assayframe.llm.tokens import WordTokenizer
 
 SCHEMA = ("doc_id long, start long, length long, ids array<int>, doc_tokens long, "
-          "sequence_id long, offset long")
+          "sequence_id long, offset long, ids_crc32 long")
 _ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids", pa.list_(pa.int32())), ("doc_tokens", pa.int64()),
-                    ("sequence_id", pa.int64()), ("offset", pa.int64())])
+                    ("sequence_id", pa.int64()), ("offset", pa.int64()),
+                    ("ids_crc32", pa.int64())])
+#: Documents that a task tokenises at once.
+_ROWS = 1000
 _TOKENIZERS: dict[str, WordTokenizer] = {}
 
 
@@ -132,6 +136,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
                    block: int = 256) -> DataFrame:
     """One row per piece: its ids, its place in its document and in its sequence.
 
+    ``ids_crc32`` is the checksum of the ids as little-endian 32-bit numbers, by
+    which copies of a sequence can be verified.
+
     ``tokenizer_file`` is read here and sent to the tasks.  ``end_id`` closes
     every document.  Sequence ids are unique, not consecutive.
     """
@@ -141,8 +148,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
     def pieces(batches: Iterable[pa.RecordBatch], tokenizer: WordTokenizer) -> Iterator[Piece]:
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for rows in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                encoded = tokenizer.encode(rows["text"].to_pylist())
+            for rows in (batch.slice(i, _ROWS) for i in range(0, batch.num_rows, _ROWS)):
+                encoded = tokenizer.encode(rows["text"])
                 for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoded, strict=True):
                     ids = np.frombuffer(ids + end, "<i4")
                     yield Piece(doc_id, 0, ids, len(ids))
@@ -175,4 +182,5 @@ def _batch(rows: list[tuple[Piece, int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array([p.doc_id for p, _, _ in rows], pa.int64()), pa.array([p.start for p, _, _ in rows], pa.int64()),
          pa.array(lengths), ids, pa.array([p.total for p, _, _ in rows], pa.int64()),
-         pa.array([s for _, s, _ in rows], pa.int64()), pa.array([o for _, _, o in rows], pa.int64())], schema=_ARROW)
+         pa.array([s for _, s, _ in rows], pa.int64()), pa.array([o for _, _, o in rows], pa.int64()),
+         pa.array([zlib.crc32(p.ids.astype("<i4", copy=False)) for p, _, _ in rows], pa.int64())], schema=_ARROW)

@@ -8,13 +8,10 @@ from __future__ import annotations
 
 import os
 import uuid
-import zlib
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from assayframe.llm import (embedding_dedup, langid, lexical_search, licenses, minhash, mixing, ngram_lm, packing,
                             secret_scan, topk, warc)
@@ -24,18 +21,11 @@ from assayframe.sources.tables import read_table
 DOCUMENTS = "documents"
 
 
-@F.pandas_udf(LongType())
-def ids_crc32(ids: pd.Series) -> pd.Series:
-    """Checksum of token ids written as little-endian 32-bit numbers."""
-    return pd.Series([zlib.crc32(i.astype("<u4").tobytes()) for i in ids], dtype="int64")
-
-
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document cut and packed into windows of 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return (packing.pack_documents(read_table(spark, folder, DOCUMENTS), tokenizer)
-            .select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens",
-                    "sequence_id", "offset"))
+            .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Subword tokenisers that drop white space encode each word on its own, so a text's
 ids are its words' ids in a row.  Distinct words are encoded once per Python
-worker and remembered; a text is then one join over the remembered ids.
+worker and remembered; the ids of a batch of texts are then taken from theirs in
+one go.
 """
 
 from __future__ import annotations
@@ -13,6 +14,10 @@ import unicodedata
 from collections.abc import Iterable, Sequence
 from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 #: Words, and as many letter runs, that a worker remembers at most; forgetting changes no result.
 REMEMBERED = 500_000
 _RUNS = re.compile(r"[^\W\d_]+|[\W\d_]+")
@@ -43,10 +48,10 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.runs: dict[str, bytes] = {}
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: Iterable[str]) -> None:
         """Remember the ids of new words.
 
         In a normalised word without apostrophe the tokeniser always splits
@@ -56,11 +61,10 @@ class WordTokenizer:
         """
         plain, whole = {}, []
         for word in words:
-            text = word.decode("utf-8", "replace")
-            if "'" not in text and (text.isascii() or text == text.lower() == unicodedata.normalize("NFC", text)):
-                plain[word] = _RUNS.findall(text)
+            if "'" not in word and (word.isascii() or word == word.lower() == unicodedata.normalize("NFC", word)):
+                plain[word] = _RUNS.findall(word)
             else:
-                whole.append((word, text))
+                whole.append((word, word))
         self.runs = _trimmed(self.runs)
         new = set().union(*plain.values()) - self.runs.keys()
         merge, others = self.tokenizer.model.tokenize, []
@@ -79,10 +83,17 @@ class WordTokenizer:
         encoded = self.tokenizer.encode_batch_fast([text for _, text in named], add_special_tokens=False)
         return ((name, _packed(e.ids)) for (name, _), e in zip(named, encoded, strict=True))
 
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array | Sequence[str | None]) -> list[bytes]:
         """Ids of each text; NULL has none."""
-        split = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.string())))
+        words = split.flatten().dictionary_encode()
+        distinct, word = words.dictionary.to_pylist(), words.indices.to_numpy()
         self.words = _trimmed(self.words)
-        self._learn(set().union(*split) - self.words.keys())
-        ids = self.words.__getitem__
-        return [b"".join(map(ids, words)) for words in split]
+        self._learn([w for w in distinct if w not in self.words])
+        known = [self.words[w] for w in distinct]
+        ids, sizes = np.frombuffer(b"".join(known), "<u4"), np.array([len(i) // 4 for i in known], np.int64)
+        starts, lengths = (np.cumsum(sizes) - sizes)[word], sizes[word]
+        ends = np.append(0, np.cumsum(lengths))
+        ids = ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)]
+        edges = ends[split.offsets.to_numpy()]
+        return [ids[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]

@@ -1,3 +1,5 @@
+import zlib
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -22,6 +24,7 @@ def test_every_id_lies_in_one_piece_and_sequences_are_gapless(spark, capacity):
         assert [i for r in pieces for i in r["ids"]] == want
         assert [r["start"] for r in pieces] == np.cumsum([0, *[r["length"] for r in pieces]])[:-1].tolist()
         assert {r["doc_tokens"] for r in pieces} == {len(want)}
+        assert all(r["ids_crc32"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes()) for r in pieces)
     sequences = {}
     for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
         assert r["offset"] == sequences.get(r["sequence_id"], 0)
