@@ -15,12 +15,14 @@ ignored.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayframe.functions.ranking import running_sum_within
+from assayframe.session import work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -89,7 +91,9 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share
 
     The documents are written once with a number for each row, by which they meet their copies again.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_document")).checkpoint()
+    spark, path = docs.sparkSession, work_dir(docs.sparkSession, "mix", uuid.uuid4().hex)
+    docs.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_document")).write.parquet(path)
+    rows = spark.read.parquet(path)
     sized = rows.select("_row", "_document.doc_id", "_document.source", word_count(F.col("_document.text")).alias("size"))
     copies = (_mixed(sized, weights, share, max_repeats, seed).filter("copies > 0")
               .select("_row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))))
