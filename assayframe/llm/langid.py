@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import functools
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -88,9 +88,10 @@ def learn_prototypes(docs: DataFrame, dimensions: int = DIMENSIONS, seed: int =
         bundles, sums = TrigramBundles(dimensions, seed), {}
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                # one long text: words of different documents are apart by a gap
-                profile = bundles.bundle([" ".join(texts)])[0].astype(np.float64)
-                sums[lang] = sums.get(lang, 0) + profile
+                for at in range(0, len(texts), 256):
+                    # one long text: words of different documents are apart by a gap
+                    profile = bundles.bundle([" ".join(texts.iloc[at:at + 256])])[0].astype(np.float64)
+                    sums[lang] = sums.get(lang, 0) + profile
         for lang, profile in sums.items():
             yield pd.DataFrame({"lang": lang, "dimension": np.arange(dimensions), "x": profile})
 
@@ -137,32 +138,25 @@ def _letters(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[^\p{L}]+", " "))
 
 
-def learn_floors(docs: DataFrame, prototypes: dict[str, np.ndarray], lengths: Sequence[int] = (32, 64, 128, 256),
-                 share: float = 0.25) -> dict[tuple[str, int], float]:
-    """The least score of a text in a language, by language and length in letters and gaps.
-
-    Short texts score lower than long ones, so the texts labelled with a language
-    are cut to each length, and the floor is ``share`` of their median score.
-    """
-    start = docs.filter(F.col("lang").isin(list(prototypes))).select(
-        "lang", _letters(F.substring("text", 1, 4 * max(lengths))).alias("text"))
-    cuts = (start.select("lang", "text", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("length"))
-            .filter(F.length("text") >= F.col("length"))
-            .select("lang", "length", F.expr("substring(text, 1, length)").alias("text")))
-    scored = cuts.select("lang", "length", language_of(cuts["text"], prototypes)["score"].alias("score"))
-    return {(r["lang"], r["length"]): share * r["score"] for r in
-            scored.groupBy("lang", "length").agg(F.percentile_approx("score", 0.5).alias("score")).collect()}
+def learn_repeats(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> dict[str, float]:
+    """The chance that two trigrams of a language are equal, from all texts that ``prototypes`` was learned from."""
+    sizes = (docs.filter(F.col("lang").isin(list(prototypes))).groupBy("lang")
+             .agg(F.sum(F.length(_letters(F.col("text")))).alias("n")).collect())
+    return {r["lang"]: float(np.mean(prototypes[r["lang"]] ** 2) / r["n"] ** 2) for r in sizes if r["n"]}
 
 
-def in_known_language(text: Column, language: Column, floors: dict[tuple[str, int], float]) -> Column:
-    """Whether ``language``, found by :func:`language_of`, is a language and its score reaches the floor.
+def in_known_language(text: Column, language: Column, repeats: dict[str, float], share: float = 0.25) -> Column:
+    """Whether ``language``, found by :func:`language_of`, is the text's language and not just the nearest one.
 
-    Texts shorter than all lengths with a floor say too little to be rejected.
+    ``n`` trigrams drawn from a language whose trigrams repeat with chance ``r`` have an
+    expected score of about ``sqrt(n * r / (1 + (n - 1) * r))``.  A text of any length
+    must reach ``share`` of that.  Of ordinary texts with eight or more letters fewer
+    than 1% fail; texts of a few foreign letters can pass by chance.
     """
-    length, below = F.length(_letters(text)), F.lit(False)
-    for (lang, least), floor in floors.items():
-        below |= (language["lang_pred"] == lang) & (language["score"] < floor) & (length >= least)
-    return (language["lang_pred"] != UNKNOWN) & ~below
+    repeat = F.coalesce(*[F.when(language["lang_pred"] == lang, F.lit(r)) for lang, r in repeats.items()],
+                        F.lit(None).cast("double"))
+    n = F.length(_letters(text))
+    return F.coalesce(language["score"] >= share * F.sqrt(n * repeat / (1 + (n - 1) * repeat)), F.lit(False))
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:

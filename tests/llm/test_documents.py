@@ -110,7 +110,8 @@ def test_pipeline_drops_foreign_texts(spark):
     rng = random.Random(3)
     foreign = ["Wczoraj wieczorem poszliśmy z przyjaciółmi nad rzekę, żeby popływać i porozmawiać o planach na lato.",
                "Вчера вечером мы пошли с друзьями к реке, чтобы поплавать и поговорить о планах на лето.",
-               " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(20))]
+               " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(20)),
+               "Вчера вечером", "qwrtz xkcd vbnm", "שלום עולם"]
     short = ["the river", "Wasser", "They went to the old town.", "Das Wetter war schön."]
     docs = documents(spark, rows + [(1000 + n, t) for n, t in enumerate(short)] + [(2000 + n, t) for n, t in enumerate(foreign)])
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
