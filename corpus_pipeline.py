@@ -24,9 +24,9 @@ from assayframe.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text is in a language of the corpus; foreign texts and those without letters go."""
     prototypes = langid.learn_prototypes(docs)
-    floors = langid.learn_floors(docs, prototypes)
+    repeats = langid.learn_repeats(docs, prototypes)
     found = docs.select(F.struct("*").alias("doc"), langid.language_of(docs["text"], prototypes).alias("language"))
-    return found.filter(langid.in_known_language(F.col("doc.text"), F.col("language"), floors)).select("doc.*")
+    return found.filter(langid.in_known_language(F.col("doc.text"), F.col("language"), repeats)).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
