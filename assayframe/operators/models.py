@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayframe.functions.columns import ID, lit_array
@@ -119,67 +119,52 @@ def oof_and_test(train: DataFrame, test: DataFrame, nets: N.TrainedNets, fold_mo
     return oof.unionByName(tst).withColumn("fold", F.element_at(inverse, F.col("model")))
 
 
+def _nearest(train: pd.DataFrame, queries: pd.DataFrame, k: int, scale: np.ndarray | None) -> pd.DataFrame:
+    """The ``k`` nearest rows of a block of training rows for each row of a block of queries."""
+    found = {"query_id": [], ID: [], "d2": []}
+    if len(train) and len(queries):
+        tx, qx = (np.stack(rows["x"]).astype(float) * (1.0 if scale is None else scale) for rows in (train, queries))
+        ids, kept = train[ID].to_numpy(), min(k, len(train))
+        tt, qq = (tx * tx).sum(1), (qx * qx).sum(1)
+        rough = qx @ tx.T
+        rough *= -2
+        rough += tt
+        # The product only prunes: all rows within rounding error of the k-th distance are
+        # kept and measured directly, so equal distances stay equal and ids break ties.
+        reach = np.partition(rough, kept - 1, axis=1)[:, kept - 1] + 1e-9 * (qq + tt.max()) + 1e-12
+        for row, name in enumerate(queries[ID]):
+            near = np.flatnonzero(rough[row] <= reach[row])
+            d2 = ((tx[near] - qx[row]) ** 2).sum(1)
+            best = np.lexsort((ids[near], d2))[:kept]
+            found["query_id"] += [name] * kept
+            found[ID] += ids[near[best]].tolist()
+            found["d2"] += d2[best].tolist()
+    return pd.DataFrame(found)
+
+
 def exact_knn(train: DataFrame, queries: DataFrame, k: int = 20, weights: Sequence[float] | None = None,
-              chunk_rows: int = 20000) -> DataFrame:
-    """Exact k nearest training rows of every query row by weighted Euclidean distance.
-
-    Queries are taken in chunks of at most ``chunk_rows`` rows; each chunk is
-    broadcast to the partitions of the training rows, every partition keeps
-    its local top k per query with NumPy, and a window over at most
-    k x partitions candidates per query keeps the global top k (ties by id).
-    Returns ``(query_id, sig_id, d2, rank)``.
+              chunk_rows: int = 2048, train_rows: int = 4096) -> DataFrame:
+    """``(query_id, sig_id, d2, rank)``: the k nearest training rows of every query row, exactly.
+
+    ``d2`` is the squared Euclidean distance, each feature weighted by ``weights``;
+    ties go to the smaller id.  Both sides are dealt into blocks of about
+    ``chunk_rows`` queries and ``train_rows`` training rows.  Each pair of blocks is
+    one task's work, which returns k rows per query, so memory stays level as
+    either table grows.
     """
-    spark = train.sparkSession
-    w = None if weights is None else np.asarray(weights, dtype=float)
-    q_ids = queries.select(ID).distinct()
-    n_q = q_ids.count()
-    n_chunks = max(1, int(np.ceil(n_q / chunk_rows)))
-    keyed = queries.withColumn("_chunk", F.pmod(F.xxhash64(ID), F.lit(n_chunks)))
-    results = []
-    for c in range(n_chunks):
-        chunk = keyed.filter(F.col("_chunk") == c).select(ID, "x").toPandas()
-        if chunk.empty:
-            continue
-        qx = N._stack(chunk["x"], len(chunk["x"].iloc[0]))
-        if w is not None:
-            qx = qx * np.sqrt(w)
-        shipped = spark.sparkContext.broadcast((chunk[ID].to_numpy(), qx))
-
-        def local_top(batches, shipped=shipped):
-            q_names, qm = shipped.value
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                tx = N._stack(pdf["x"], qm.shape[1])
-                if w is not None:
-                    tx = tx * np.sqrt(w)
-                qq, tt = np.sum(qm * qm, axis=1), np.sum(tx * tx, axis=1)
-                approx = qq[:, None] - 2 * qm @ tx.T + tt[None, :]
-                ids = pdf[ID].to_numpy()
-                kk = min(k, len(ids))
-                # The expanded form only prunes: every row within rounding error of the
-                # k-th distance is kept and its distance recomputed directly, so equal
-                # distances stay equal and ties are broken by id.
-                kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-                tol = 1e-9 * (qq + tt.max()) + 1e-12
-                q_out, t_out, d_out = [], [], []
-                for i in range(len(q_names)):
-                    cand = np.nonzero(approx[i] <= kth[i] + tol[i])[0]
-                    exact = np.sum((tx[cand] - qm[i]) ** 2, axis=1)
-                    order = np.lexsort((ids[cand], exact))[:kk]
-                    q_out.append(np.full(len(order), i))
-                    t_out.append(cand[order])
-                    d_out.append(exact[order])
-                rows, cols = np.concatenate(q_out), np.concatenate(t_out)
-                yield pd.DataFrame({"query_id": q_names[rows], ID: ids[cols], "d2": np.concatenate(d_out)})
-
-        cand = train.select(ID, "x").mapInPandas(local_top, f"query_id string, {ID} string, d2 double")
-        results.append(cand)
-    from functools import reduce
-    from pyspark.sql import Window
-    allc = reduce(DataFrame.unionByName, results)
-    win = Window.partitionBy("query_id").orderBy("d2", ID)
-    return allc.withColumn("rank", F.row_number().over(win)).filter(F.col("rank") <= k)
+    scale = None if weights is None else np.sqrt(np.asarray(weights, dtype=float))
+    query_blocks, train_blocks = queries.count() // chunk_rows + 1, train.count() // train_rows + 1
+
+    def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        return (rows.select(ID, "x", F.pmod(F.xxhash64(ID), F.lit(blocks)).cast("long").alias(own),
+                            F.explode(F.expr(f"sequence(0L, {others - 1}L)")).alias(other))
+                .groupBy("_query", "_train"))
+
+    near = (dealt(train, "_train", train_blocks, "_query", query_blocks)
+            .cogroup(dealt(queries, "_query", query_blocks, "_train", train_blocks))
+            .applyInPandas(lambda a, b: _nearest(a, b, k, scale), f"query_id string, {ID} string, d2 double"))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy("d2", ID))  # k rows per training block
+    return near.withColumn("rank", place).filter(F.col("rank") <= k)
 
 
 def knn_label_shares(neighbours: DataFrame, labels_long: DataFrame, k: int) -> DataFrame:

@@ -8,12 +8,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assayframe.functions.columns import CONTROL, ID, clean, label_columns, q
+from assayframe.functions.columns import CONTROL, GROUP, ID, clean, label_columns, q
+from assayframe.operators.metrics import loss_by_exposure
 from assayframe.operators.saved_runs import SavedRun, is_saved, save_run
 from assayframe.plans import models
 from assayframe.session import work_dir
 from assayframe.sources.submission import write_wide
-from assayframe.sources.tables import TEMPLATE, TEST_FEATURES, TRAIN_FEATURES, distinct_samples, read_table, with_blocks
+from assayframe.sources.tables import (DRUGS, SCORED, TEMPLATE, TEST_FEATURES, TRAIN_FEATURES, distinct_samples, labels_array,
+                                       read_table, scored_label_names, with_blocks)
 
 OOF_PREDICTIONS = "oof_predictions"
 TEST_PREDICTIONS = "test_predictions"
@@ -102,3 +104,19 @@ def ensemble_submission(spark: SparkSession, base: str, path: str | None = None)
                 for n, name in enumerate(labels)]).checkpoint())
     write_wide(wide.orderBy("_place").drop("_place"), path or work_dir(spark, "submissions", uuid.uuid4().hex))
     return wide.unpivot([ID], labels, "label", "p")
+
+
+def compound_leakage(spark: SparkSession, base: str) -> DataFrame:
+    """Validation loss of every saved run, apart for compounds that its models saw in training and new ones.
+
+    A lower loss on seen compounds tells that the run's score is better than it
+    will be on new compounds.  Controls take no part.
+    """
+    names = scored_label_names(spark, base)
+    held_out = (read_table(spark, base, OOF_PREDICTIONS).dropDuplicates([ID, *RUN])
+                .select(ID, *RUN, F.array(*[clean(q(name)) for name in names]).alias("p")))
+    treated = (distinct_samples(read_table(spark, base, TRAIN_FEATURES).select(ID, "cp_type"))
+               .filter(~F.col("cp_type").eqNullSafe(CONTROL)).select(ID))
+    samples = (labels_array(read_table(spark, base, SCORED), names).join(treated, ID)
+               .join(read_table(spark, base, DRUGS).select(ID, GROUP), ID))
+    return loss_by_exposure(held_out.join(samples, ID), ["model", "seed"], GROUP).withColumnRenamed("n_groups", "n_compounds")

@@ -379,3 +379,50 @@ compounds AS (
 SELECT drug_id, cp_dose, cp_time, n_samples, baseline, round(middle - baseline, 6) AS response
 FROM compounds LEFT JOIN baselines USING (cp_dose, cp_time) ORDER BY drug_id, cp_dose, cp_time
 """
+
+_NUMBER = "CASE WHEN v IS NULL OR lower(CAST(v AS VARCHAR)) LIKE '%nan%' THEN 0 ELSE v END"
+
+#: Correlations of all pairs of samples under a condition, averaged within and across compounds.
+REPLICATE_AGREEMENT = f"""
+WITH readings AS (
+  SELECT DISTINCT sig_id, cp_dose, cp_time, list_transform({_arr(G + C)}, lambda v: {_NUMBER}) AS x FROM train_features
+  WHERE cp_dose IN ('D1', 'D2') AND cp_time IN (24, 48, 72)),
+s AS (SELECT sig_id, drug_id, cp_dose, cp_time, list_transform(x, lambda v: v - list_avg(x)) AS x
+      FROM readings JOIN train_drug USING (sig_id) WHERE list_min(x) < list_max(x)),
+pairs AS (SELECT a.cp_dose, a.cp_time, a.drug_id, a.drug_id = b.drug_id AS same, list_cosine_similarity(a.x, b.x) AS r
+          FROM s a JOIN s b ON a.cp_dose = b.cp_dose AND a.cp_time = b.cp_time AND a.sig_id < b.sig_id),
+apart AS (SELECT cp_dose, cp_time, avg(r) FILTER (NOT same) AS background FROM pairs GROUP BY ALL),
+sizes AS (SELECT drug_id, cp_dose, cp_time, count(*) AS n_samples FROM s GROUP BY ALL),
+own AS (SELECT drug_id, cp_dose, cp_time, avg(r) AS agreement FROM pairs WHERE same GROUP BY ALL)
+SELECT drug_id, cp_dose, cp_time, n_samples, agreement, background
+FROM own JOIN sizes USING (drug_id, cp_dose, cp_time) JOIN apart USING (cp_dose, cp_time)"""
+
+#: The nearest samples by comparing every pair of treated samples.
+SIMILAR_SIGNATURES = f"""
+WITH known AS (SELECT DISTINCT sig_id, list_transform({_arr(G + C)}, lambda v: {_NUMBER}) AS x FROM train_features
+               WHERE cp_type IS DISTINCT FROM 'ctl_vehicle'),
+new AS (SELECT DISTINCT sig_id, list_transform({_arr(G + C)}, lambda v: {_NUMBER}) AS x FROM test_features
+        WHERE cp_type IS DISTINCT FROM 'ctl_vehicle'),
+pairs AS (SELECT new.sig_id, known.sig_id AS neighbour, list_distance(new.x, known.x) AS distance FROM new CROSS JOIN known)
+SELECT pairs.sig_id, neighbour, drug_id, distance,
+       row_number() OVER (PARTITION BY pairs.sig_id ORDER BY distance, neighbour)::INT AS rank
+FROM pairs LEFT JOIN train_drug ON train_drug.sig_id = neighbour QUALIFY rank <= 20"""
+
+#: Losses cell by cell, with compounds split by whether a run dealt them over several folds.
+COMPOUND_LEAKAGE = f"""
+WITH {_SCORED_LONG},
+held_out AS (SELECT DISTINCT * FROM oof_predictions),
+runs AS (SELECT h.sig_id, drug_id, model, seed, fold FROM held_out h JOIN train_drug USING (sig_id)
+         WHERE h.sig_id IN (SELECT sig_id FROM train_features WHERE cp_type IS DISTINCT FROM 'ctl_vehicle')
+           AND h.sig_id IN (SELECT sig_id FROM train_targets_scored)),
+exposed AS (SELECT drug_id, model, seed, count(DISTINCT fold) > 1 AS seen FROM runs GROUP BY ALL),
+sizes AS (SELECT model, seed, seen, count(DISTINCT drug_id) AS n_compounds, count(*) AS n_samples
+          FROM runs JOIN exposed USING (drug_id, model, seed) GROUP BY ALL),
+cells AS (SELECT sig_id, model, seed, label, greatest(1e-15, least(1 - 1e-15, p)) AS p
+          FROM (UNPIVOT held_out ON COLUMNS(* EXCLUDE (sig_id, model, seed, fold)) INTO NAME label VALUE p)
+          WHERE lower(CAST(p AS VARCHAR)) NOT LIKE '%nan%'),
+losses AS (SELECT model, seed, seen, label, avg(-(y * ln(p) + (1 - y) * ln(1 - p))) AS loss
+           FROM cells JOIN runs USING (sig_id, model, seed) JOIN exposed USING (drug_id, model, seed) JOIN long USING (sig_id, label)
+           GROUP BY ALL)
+SELECT model, seed, seen, n_compounds, n_samples, avg(loss) AS loss
+FROM losses JOIN sizes USING (model, seed, seen) GROUP BY ALL"""

@@ -16,7 +16,7 @@ def test_exact_knn_matches_brute_force(spark):
     tdf = spark.createDataFrame(train, "sig_id string, x array<double>")
     qdf = spark.createDataFrame(queries, "sig_id string, x array<double>")
     got = {}
-    for r in exact_knn(tdf, qdf, k, w, chunk_rows=5).collect():
+    for r in exact_knn(tdf, qdf, k, w, chunk_rows=5, train_rows=20).collect():
         got.setdefault(r["query_id"], []).append((r["rank"], r["sig_id"]))
     for qid, qx in queries:
         d = sorted((sum(wi * (a - b) ** 2 for wi, a, b in zip(w, qx, tx)), tid) for tid, tx in train)
