@@ -32,3 +32,8 @@ def predictions(truth):
 def test_mean_log_loss(truth):
     row = metrics.mean_log_loss(predictions(truth), labels_long(truth), ["model"]).first()
     assert row["n_samples"] == 2000 and row["loss"] == pytest.approx(0.0849, abs=1e-3)
+
+
+def test_macro_auc(truth):
+    found = metrics.macro_auc(predictions(truth), labels_long(truth), ["model"]).collect()
+    assert len(found) == 61 and {row["auc"] for row in found} == {0.5}
