@@ -37,3 +37,8 @@ def test_mean_log_loss(truth):
 def test_macro_auc(truth):
     found = metrics.macro_auc(predictions(truth), labels_long(truth), ["model"]).collect()
     assert len(found) == 61 and {row["auc"] for row in found} == {0.5}
+
+
+def test_accuracy(truth):
+    found = {row["label"]: row["n"] for row in metrics.accuracy(predictions(truth), labels_long(truth)).collect()}
+    assert found["__all__"] == 120_000 and found["label_3"] == 2000
