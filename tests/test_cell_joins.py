@@ -34,6 +34,10 @@ def test_mean_log_loss(truth):
     assert row["n_samples"] == 2000 and row["loss"] == pytest.approx(0.0849, abs=1e-3)
 
 
+def test_run_summary(truth):
+    assert {row["n_samples"] for row in metrics.run_summary(predictions(truth), labels_long(truth)).collect()} == {2000}
+
+
 def test_macro_auc(truth):
     found = metrics.macro_auc(predictions(truth), labels_long(truth), ["model"]).collect()
     assert len(found) == 61 and {row["auc"] for row in found} == {0.5}
