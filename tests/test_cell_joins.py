@@ -46,3 +46,10 @@ def test_macro_auc(truth):
 def test_accuracy(truth):
     found = {row["label"]: row["n"] for row in metrics.accuracy(predictions(truth), labels_long(truth)).collect()}
     assert found["__all__"] == 120_000 and found["label_3"] == 2000
+
+
+@pytest.mark.parametrize("mode", ["mixup", "cutmix"])
+def test_mix(truth, mode):
+    rows = labels_array(truth, LABELS).select("sig_id", F.array_repeat(F.length("sig_id") / 12, 800).alias("x"), F.col("y").cast("array<double>"))
+    mixed = augment.mix(rows, augment.pair_rows(rows), mode)
+    assert mixed.agg(F.count("*"), F.min(F.array_min("x"))).first()[:] == (2000, 1.0)
