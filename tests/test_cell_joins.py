@@ -48,6 +48,12 @@ def test_accuracy(truth):
     assert found["__all__"] == 120_000 and found["label_3"] == 2000
 
 
+def test_complete_predictions(truth):
+    template = truth.select("sig_id", *[F.lit(0.5).alias(name) for name in LABELS])
+    found = ensemble.complete_predictions(template, predictions(truth).filter(F.col("label") != "label_0"))
+    assert found.agg(F.count("*"), F.sum((F.col("p") == 0).cast("int"))).first()[:] == (120_000, 2000)
+
+
 @pytest.mark.parametrize("mode", ["mixup", "cutmix"])
 def test_mix(truth, mode):
     rows = labels_array(truth, LABELS).select("sig_id", F.array_repeat(F.length("sig_id") / 12, 800).alias("x"), F.col("y").cast("array<double>"))
