@@ -54,6 +54,11 @@ def test_complete_predictions(truth):
     assert found.agg(F.count("*"), F.sum((F.col("p") == 0).cast("int"))).first()[:] == (120_000, 2000)
 
 
+def test_fit_blend_weights(truth):
+    weights, _ = ensemble.fit_blend_weights(predictions(truth).withColumn("p", F.lit(0.5)), labels_long(truth), [0])
+    assert weights[0] == pytest.approx(1 / 30, abs=1e-4)
+
+
 @pytest.mark.parametrize("mode", ["mixup", "cutmix"])
 def test_mix(truth, mode):
     rows = labels_array(truth, LABELS).select("sig_id", F.array_repeat(F.length("sig_id") / 12, 800).alias("x"), F.col("y").cast("array<double>"))
