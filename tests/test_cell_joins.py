@@ -54,6 +54,11 @@ def test_complete_predictions(truth):
     assert found.agg(F.count("*"), F.sum((F.col("p") == 0).cast("int"))).first()[:] == (120_000, 2000)
 
 
+def test_fit_label_weights(truth):
+    found = ensemble.fit_label_weights(predictions(truth).withColumn("p", F.lit(0.5)), labels_long(truth), [0]).collect()
+    assert [row["weight"] for row in found] == pytest.approx([1 / 30] * 60, abs=2e-3)
+
+
 def test_fit_blend_weights(truth):
     weights, _ = ensemble.fit_blend_weights(predictions(truth).withColumn("p", F.lit(0.5)), labels_long(truth), [0])
     assert weights[0] == pytest.approx(1 / 30, abs=1e-4)
