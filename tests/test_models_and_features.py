@@ -1,5 +1,7 @@
 """Row coverage, saved state and value laws of the model, ensemble and feature jobs."""
 
+from statistics import NormalDist
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -83,3 +85,13 @@ def test_saved_components_and_clusters_give_the_same_features(spark, small_dir,
     new = ["pca_g", "pca_c"] if stage is features.PCAFeatures else ["cluster_g", "cluster_c"]
     a, b = (s.transform(df, names)[0].select(ID, *new).orderBy(ID).collect() for s in (fitted, loaded))
     assert a == b and len(a[0][new[0]]) == 3
+
+
+def test_normal_scores_of_a_block(spark):
+    """Ties lie in the middle of their run; absent values, rows and landmarks give no score."""
+    rows = spark.createDataFrame([(1, [2.0, 0.5, 1.0]), (2, [9.0, None, 1.0]), (3, None), (4, [0.5])], "id int, x array<double>")
+    scores = features.rank_gauss_scores([[0.0, 2.0, 2.0, 2.0, 4.0], [0.0, 1.0, 2.0, 3.0, 4.0], None])
+    found = {row["id"]: row["u"] for row in rows.select("id", scores(F.col("x")).alias("u")).collect()}
+    score = NormalDist().inv_cdf
+    assert found[1] == [0.0, pytest.approx(score(0.125)), None] and found[2] == [pytest.approx(score(1 - 1e-7)), None, None]
+    assert found[3] is None and found[4] == [pytest.approx(score(0.0625))]
