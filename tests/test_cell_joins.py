@@ -69,3 +69,11 @@ def test_mix(truth, mode):
     rows = labels_array(truth, LABELS).select("sig_id", F.array_repeat(F.length("sig_id") / 12, 800).alias("x"), F.col("y").cast("array<double>"))
     mixed = augment.mix(rows, augment.pair_rows(rows), mode)
     assert mixed.agg(F.count("*"), F.min(F.array_min("x"))).first()[:] == (2000, 1.0)
+
+
+def test_fit_calibrators(truth):
+    kept = labels_long(truth).filter(F.col("sig_id") < "id_000001980")
+    preds = predictions(truth).withColumn("p", F.pmod(F.xxhash64("sig_id", "label"), F.lit(1000)) / 1000)
+    folds = kept.select("sig_id", "label", F.lit(-99).alias("fold"))
+    found = ensemble.fit_calibrators(preds, kept, folds, k=0).collect()
+    assert len(found) == 60 and all(row["ll"] > -33 * 5.2 for row in found)
