@@ -113,8 +113,9 @@ def compound_leakage(spark: SparkSession, base: str) -> DataFrame:
     will be on new compounds.  Controls take no part.
     """
     names = scored_label_names(spark, base)
+    # Spark sizes an array by one element and would broadcast all predictions.
     held_out = (read_table(spark, base, OOF_PREDICTIONS).dropDuplicates([ID, *RUN])
-                .select(ID, *RUN, F.array(*[clean(q(name)) for name in names]).alias("p")))
+                .select(ID, *RUN, F.array(*[clean(q(name)) for name in names]).alias("p")).hint("merge"))
     treated = (distinct_samples(read_table(spark, base, TRAIN_FEATURES).select(ID, "cp_type"))
                .filter(~F.col("cp_type").eqNullSafe(CONTROL)).select(ID))
     samples = (labels_array(read_table(spark, base, SCORED), names).join(treated, ID)

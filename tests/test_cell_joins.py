@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayframe.operators import augment, ensemble, metrics
+from assayframe.plans import scoring
 from assayframe.sources.tables import labels_array, labels_long
 
 LABELS = [f"label_{n}" for n in range(60)]
@@ -77,3 +78,15 @@ def test_fit_calibrators(truth):
     folds = kept.select("sig_id", "label", F.lit(-99).alias("fold"))
     found = ensemble.fit_calibrators(preds, kept, folds, k=0).collect()
     assert len(found) == 60 and all(row["ll"] > -33 * 5.2 for row in found)
+
+
+def test_compound_leakage(spark, truth, tmp_path):
+    ids = truth.select("sig_id")
+    runs = spark.range(10).select(F.lit("net").alias("model"), F.col("id").alias("seed"), F.lit(0).alias("fold"))
+    tables = {"train_targets_scored": truth, "train_features": ids.withColumn("cp_type", F.lit("trt_cp")),
+              "train_drug": ids.withColumn("drug_id", F.substring("sig_id", 10, 2)),
+              "oof_predictions": ids.crossJoin(runs).select("*", *[F.lit(1 / 60).alias(name) for name in LABELS])}
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = scoring.compound_leakage(spark, str(tmp_path)).collect()
+    assert {(row["seed"], row["seen"], row["n_samples"]) for row in found} == {(seed, False, 2000) for seed in range(10)}
