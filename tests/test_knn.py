@@ -24,6 +24,12 @@ def test_exact_knn_matches_brute_force(spark):
         assert [s for _, s in sorted(got[qid])] == want, qid
 
 
+def test_rows_are_not_copied_for_every_block(spark):
+    rows = spark.range(40).selectExpr("cast(id as string) sig_id", "array(double(id), 1d) x")
+    plan = exact_knn(rows, rows, 2, chunk_rows=5, train_rows=10)._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode" not in plan and "Join Cross" in plan
+
+
 def test_label_shares_are_smoothed(spark):
     nn = spark.createDataFrame([("q", "a"), ("q", "b"), ("q", "c")], "query_id string, sig_id string")
     labels = spark.createDataFrame([("a", "m", 1), ("b", "m", 0), ("c", "m", 1)], "sig_id string, label string, y int")
