@@ -39,6 +39,19 @@ def test_run_summary(truth):
     assert {row["n_samples"] for row in metrics.run_summary(predictions(truth), labels_long(truth)).collect()} == {2000}
 
 
+def test_run_summary_scores_cells_once(spark, truth):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for pdf in batches:
+            seen.add(len(pdf))
+            yield pdf
+
+    preds = predictions(truth)
+    found = metrics.run_summary(preds.mapInPandas(count, preds.schema), labels_long(truth)).collect()
+    assert sorted(row["fold"] for row in found) == [-1, 0] and seen.value == 120_000
+
+
 def test_macro_auc(truth):
     found = metrics.macro_auc(predictions(truth), labels_long(truth), ["model"]).collect()
     assert len(found) == 61 and {row["auc"] for row in found} == {0.5}
